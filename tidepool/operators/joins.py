@@ -1,0 +1,17 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count runs first, so a side is only broadcast after its size was
+    checked; beyond the limit the join stays a shuffle join, where adaptive
+    execution can still split skewed partitions. Use it for sides that are
+    small by construction (one row per topic partition, per day, ...).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
