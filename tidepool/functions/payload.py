@@ -96,25 +96,39 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     d = F.col("_decodable")
     df = df.withColumns({"_event_date": F.when(d, F.col("_date_raw"))}
                         | {"_" + name: F.when(d, F.col("_raw_" + name)) for name in COUNTER_FIELDS})
+    df = df.withColumn("_day", strict_date(F.col("_event_date")))
     return df.drop("_text", "_utf8", "_json", "_shape", "_shape_ok", "_date_raw",
                    *["_raw_" + name for name in COUNTER_FIELDS],
                    *["_kind_" + name for name in COUNTER_FIELDS])
 
 
 def strict_date(text: Column) -> Column:
-    """A DATE from ASCII ``yyyy-M-d`` naming a real day, else NULL."""
-    return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, "yyyy-M-d"))
+    """A DATE from ASCII ``yyyy-M-d`` naming a real day (year 1 on), else NULL.
+
+    The calendar check is plain integer arithmetic: a format-based parser
+    costs far more per row, most of it on the text that does not parse.
+    """
+    parts = F.split(text, "-")
+    y, m, d = (parts.getItem(i).cast("int") for i in range(3))
+    leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
+    month_days = (F.when(m == 2, F.when(leap, 29).otherwise(28))
+                  .when(m.isin(4, 6, 9, 11), 30)
+                  .otherwise(31))
+    real = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+    return F.when(text.rlike(DATE_TEXT), F.when(real, F.make_date(y, m, d)))
 
 
 def verdict_columns(excluded_ids: list[int]) -> tuple[Column, Column, Column]:
     """Verdict, reason and typed date over the columns of :func:`decode_payload`.
 
+    ``decode_payload`` also adds ``_day``, the strict DATE of ``_event_date``.
+
     The first rule that applies wins: ``skipped`` for the JSON literal null;
     ``rejected`` when the value does not decode; ``excluded`` for content ids
     in ``excluded_ids``; ``rejected`` for a date that is not ``yyyy-M-d`` of a
     real day or a negative number; ``accepted`` otherwise.
     """
-    day = strict_date(F.col("_event_date"))
+    day = F.col("_day")
     content = F.col("_content_id")
     negative = (content < 0) | (F.col("_view_cnt") < 0) | (F.col("_gift_cnt") < 0)
     excluded = content.isin(list(excluded_ids)) if excluded_ids else F.lit(False)

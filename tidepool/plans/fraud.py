@@ -12,6 +12,32 @@ from tidepool.sinks.table import read_lines, write_lines
 from tidepool.sources.tables import read_table
 
 
+# Reference SQL (DuckDB dialect) for the default thresholds: small <= 1.00,
+# large >= 500.00, within 60,000 ms; S before L in (timestamp_ms, seq) order.
+SMALL_THEN_LARGE_SQL = """
+SELECT l.seq, l.account_id, l.amount, l.timestamp_ms
+FROM account_transactions l
+WHERE l.amount >= 500.0 AND NOT isnan(l.amount)
+  AND EXISTS (
+    SELECT 1 FROM account_transactions s
+    WHERE s.account_id = l.account_id
+      AND s.amount <= 1.0 AND NOT isnan(s.amount)
+      AND (s.timestamp_ms < l.timestamp_ms
+           OR (s.timestamp_ms = l.timestamp_ms AND s.seq < l.seq))
+      AND l.timestamp_ms - s.timestamp_ms <= 60000)
+"""
+
+FRAUD_ALERTS_SQL = f"""
+SELECT account_id AS id, '{ALERT_PREFIX}' || CAST(account_id AS VARCHAR) AS alert
+FROM ({SMALL_THEN_LARGE_SQL}) flagged
+"""
+
+ALERT_EVERY_TRANSACTION_SQL = f"""
+SELECT account_id AS id, '{ALERT_PREFIX}' || CAST(account_id AS VARCHAR) AS alert
+FROM account_transactions
+"""
+
+
 def _transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "account_transactions")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool import schemas
 from tidepool.operators import dedup, validate
+from tidepool.operators.partitioning import spread_over_cores
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_stored, write_table
 from tidepool.sources.offsets import read_from_committed_offsets
@@ -18,8 +19,29 @@ from tidepool.sources.tables import read_table
 EXCLUDED = validate.DEFAULT_EXCLUDED
 
 
+# Reference SQL (DuckDB dialect) for the jobs that need no payload decoding.
+DROP_REPLAYS_SQL = """
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value
+FROM event_messages
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = """
+WITH in_force AS (
+  SELECT topic, kafka_partition, committed_offset
+  FROM consumer_offsets
+  WHERE group_id = 'activity-loader'
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition
+                             ORDER BY committed_at DESC, committed_offset DESC) = 1)
+SELECT m.topic, m.kafka_partition, m.kafka_offset, m.kafka_ts, m.msg_key, m.msg_value
+FROM event_messages m
+JOIN in_force c
+  ON m.topic = c.topic AND m.kafka_partition = c.kafka_partition
+ AND m.kafka_offset >= c.committed_offset
+"""
+
+
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, "event_messages")
+    return spread_over_cores(read_table(spark, source_dir, "event_messages"))
 
 
 def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.functions.text import tsv_line
 from tidepool.operators import dedup, merge, validate
+from tidepool.operators.partitioning import spread_over_cores
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_lines, read_stored, write_lines, write_table
 from tidepool.sources.tables import read_table
@@ -17,6 +18,27 @@ from tidepool.sources.tables import read_table
 EXCLUDED = validate.DEFAULT_EXCLUDED
 
 
+# Reference SQL (DuckDB dialect) over the content_stats table.
+EXPORT_STORED_TSV_SQL = """
+SELECT strftime(event_date, '%Y-%m-%d') || chr(9) || CAST(content_id AS VARCHAR) || chr(9)
+       || CAST(view_cnt AS VARCHAR) || chr(9) || CAST(gift_cnt AS VARCHAR) AS line
+FROM content_stats
+"""
+
+COMPACT_STORED_LATEST_SQL = """
+SELECT event_date, content_id, view_cnt, gift_cnt, seq
+FROM content_stats
+QUALIFY row_number() OVER (PARTITION BY event_date, content_id ORDER BY seq DESC) = 1
+"""
+
+COMPACT_STORED_SUM_SQL = """
+SELECT event_date, content_id,
+       CAST(sum(view_cnt) AS BIGINT) AS view_cnt, CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
+FROM content_stats
+GROUP BY event_date, content_id
+"""
+
+
 def _stored(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "content_stats")
 
@@ -54,7 +76,7 @@ def compact_stored_sum(spark: SparkSession, source_dir: str,
 
 
 def _new_rows(spark: SparkSession, source_dir: str, excluded_ids: Iterable[int]) -> DataFrame:
-    messages = read_table(spark, source_dir, "event_messages")
+    messages = spread_over_cores(read_table(spark, source_dir, "event_messages"))
     return validate.accepted(validate.classify(messages, excluded_ids), with_delivery=True)
 
 
