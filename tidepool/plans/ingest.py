@@ -51,29 +51,41 @@ def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataF
                         F.when(F.col("verdict") == "rejected", F.col("msg_value")))
 
 
-def load(messages: DataFrame, out: str, shape: Callable[[DataFrame], DataFrame],
-         once: bool = False, excluded_ids: Iterable[int] = EXCLUDED) -> tuple[str, str]:
+def load(messages: DataFrame, table_path: str, quarantine_path: str,
+         shape: Callable[[DataFrame], DataFrame] = lambda rows: rows.select(*schemas.STORED_COLUMNS),
+         once: bool = False, excluded_ids: Iterable[int] = EXCLUDED) -> None:
     """Classify messages, store the shaped accepted rows, quarantine the rest.
 
-    The classified rows are decoded once and kept (memory, then disk) for
-    the two writes; if an executor is lost its blocks are recomputed from
-    the source. ``once`` keeps each delivery a single time. Returns the
-    table and quarantine paths.
+    ``shape`` turns accepted rows (stored columns plus the delivery identity)
+    into the table's rows. The classified rows are decoded once and kept
+    (memory, then disk) for the two writes; if an executor is lost its
+    blocks are recomputed from the source. ``once`` keeps each delivery a
+    single time. Both outputs are overwritten, so a rerun replaces them.
     """
     classified = narrow_classified(messages, excluded_ids).persist(StorageLevel.MEMORY_AND_DISK)
-    table_path, quarantine_path = f"{out}/table", f"{out}/quarantine"
     try:
         rows = validate.accepted(classified, with_delivery=True)
         if once:
             rows = rows.distinct()
-        write_table(shape(rows).select(*schemas.STORED_COLUMNS), table_path)
+        write_table(shape(rows), table_path)
         rejected = validate.quarantine(classified)
         if once:
             rejected = rejected.distinct()
         rejected.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
     finally:
         classified.unpersist()
-    return table_path, quarantine_path
+
+
+def stored_rows(rows: DataFrame) -> DataFrame:
+    return rows.select(*schemas.STORED_COLUMNS)
+
+
+def _run(spark: SparkSession, source_dir: str, job: str, output_dir: str | None,
+         shape: Callable[[DataFrame], DataFrame], once: bool,
+         excluded_ids: Iterable[int]) -> DataFrame:
+    out = output_dir or job_dir(spark, job)
+    load(_messages(spark, source_dir), f"{out}/table", f"{out}/quarantine", shape, once, excluded_ids)
+    return read_stored(spark, f"{out}/table")
 
 
 def ingest_events(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -83,9 +95,7 @@ def ingest_events(spark: SparkSession, source_dir: str, output_dir: str | None =
     Every accepted message is stored, a repeated message each time it
     occurs; rejected messages go to the quarantine with raw value and reason.
     """
-    out = output_dir or job_dir(spark, "ingest_events")
-    table, _ = load(_messages(spark, source_dir), out, lambda r: r, False, excluded_ids)
-    return read_stored(spark, table)
+    return _run(spark, source_dir, "ingest_events", output_dir, stored_rows, False, excluded_ids)
 
 
 def ingest_events_strict(spark: SparkSession, source_dir: str, output_dir: str | None = None,
@@ -105,9 +115,7 @@ def ingest_events_once(spark: SparkSession, source_dir: str, output_dir: str | N
     A consumer re-read repeats deliveries (same topic, partition, offset);
     they are stored once. Producer retries are new deliveries and stay.
     """
-    out = output_dir or job_dir(spark, "ingest_events_once")
-    table, _ = load(_messages(spark, source_dir), out, lambda r: r, True, excluded_ids)
-    return read_stored(spark, table)
+    return _run(spark, source_dir, "ingest_events_once", output_dir, stored_rows, True, excluded_ids)
 
 
 def newest_counters(rows: DataFrame) -> DataFrame:
@@ -124,17 +132,14 @@ def ingest_latest(spark: SparkSession, source_dir: str, output_dir: str | None =
     Newest means greatest kafka_ts, then kafka_partition, then kafka_offset;
     the producer time decides, not the order of the input.
     """
-    out = output_dir or job_dir(spark, "ingest_latest")
-    table, _ = load(_messages(spark, source_dir), out, newest_counters, False, excluded_ids)
-    return read_stored(spark, table)
+    return _run(spark, source_dir, "ingest_latest", output_dir, newest_counters, False, excluded_ids)
 
 
 def ingest_summed(spark: SparkSession, source_dir: str, output_dir: str | None = None,
                   excluded_ids: Iterable[int] = EXCLUDED) -> DataFrame:
     """Summing-style table with each delivery counted once."""
-    out = output_dir or job_dir(spark, "ingest_summed")
-    table, _ = load(_messages(spark, source_dir), out, dedup.sum_per_key, True, excluded_ids)
-    return read_stored(spark, table)
+    return _run(spark, source_dir, "ingest_summed", output_dir, dedup.sum_per_key, True,
+                excluded_ids)
 
 
 def sum_per_key(spark: SparkSession, source_dir: str,
