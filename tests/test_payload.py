@@ -57,6 +57,21 @@ CASES = [
     (b'{"content_id":7,"event_date":20240601}', "rejected", None),
     (b'{"content_id":7,"event_date":"2024-06-01","view_cnt":-1}', "rejected", 7),
     (b'{"content_id":7,"event_date":"2024-06-01","gift_cnt":{"a":1}}', "rejected", None),
+    (b'{"content_id":7,"event_date":"0000-01-01"}', "rejected", 7),
+    (b'{"content_id":7,"event_date":"2024-2-29"}', "accepted", 7),
+    (b'{"content_id":7,"event_date":"2023-02-29"}', "rejected", 7),
+    (b'{"content_id":7,"event_date":"1900-02-29"}', "rejected", 7),
+    (b'{"content_id":7,"event_date":"2000-02-29"}', "accepted", 7),
+    # The compact form, read without a JSON parse.
+    (b'{"event_date":"2025-03-01","content_id":100,"view_cnt":5,"gift_cnt":0}', "accepted", 100),
+    (b'{"event_date":"2025-3-1","content_id":-0,"view_cnt":0,"gift_cnt":0}', "accepted", 0),
+    (b'{"event_date":"2025-03-01","content_id":999999999999999999,"view_cnt":5,"gift_cnt":0}',
+     "accepted", 999999999999999999),
+    (b'{"event_date":"2025-03-01","content_id":1234,"view_cnt":-5,"gift_cnt":0}', "excluded", 1234),
+    (b'{"event_date":"2025-03-01","content_id":100,"view_cnt":-5,"gift_cnt":0}', "rejected", 100),
+    (b'{"event_date":"2025-02-30","content_id":100,"view_cnt":5,"gift_cnt":0}', "rejected", 100),
+    (b'{"event_date":"2025-03-01","content_id":0100,"view_cnt":5,"gift_cnt":0}', "rejected", None),
+    (b'{"event_date":"2025-03-01","content_id":100,"view_cnt":5,"gift_cnt":0}\n', "accepted", 100),
 ]
 
 

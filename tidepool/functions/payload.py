@@ -35,22 +35,29 @@ _ENTRY = (r"((content_id|view_cnt|gift_cnt): " + _NUMBER_TYPES
 # The whole object: only known keys, each with an accepted type.
 OBJECT_SHAPE = r"^OBJECT<(" + _ENTRY + r"(, " + _ENTRY + r")*)?>\z"
 
+# The producers' compact form: the four keys in this order, no white space,
+# integers without leading zeros and short enough to fit 64 bits, an ASCII
+# date string. Such payloads decode without a JSON parse.
+_COMPACT_INT = r"(-?(?:0|[1-9][0-9]{0,17}))"
+COMPACT_FORM = (r'^\{"event_date":"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}","content_id":' + _COMPACT_INT
+                + r',"view_cnt":' + _COMPACT_INT + r',"gift_cnt":' + _COMPACT_INT + r"\}\z")
+
 # A date written as yyyy-M-d: four-digit year, one- or two-digit month and day.
 # (\z: the very end; $ would also match before a final line break.)
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
-def _field_type(shape: Column, field: str) -> Column:
-    """The variant type name of ``field`` in an object shape, '' if absent."""
-    return F.regexp_extract(shape, r"(?:<|, )" + field + r": ([A-Z]+)", 1)
+def _field_type(json: Column, field: str) -> Column:
+    """The variant type name of ``field`` (BIGINT, STRING, ...), NULL if absent."""
+    return F.schema_of_variant(F.try_variant_get(json, "$." + field, "variant"))
 
 
 def _counter(json: Column, kind: Column, field: str) -> Column:
     """A counter as a signed 64-bit integer; NULL when it does not decode."""
     path = "$." + field
     as_text = F.try_variant_get(json, path, "string")
-    return (F.when(kind.isin("", "VOID"), F.lit(0).cast("bigint"))
+    return (F.when(kind.isNull() | (kind == "VOID"), F.lit(0).cast("bigint"))
             .when(kind == "STRING",
                   F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
             .otherwise(F.try_variant_get(json, path, "bigint")))
@@ -61,18 +68,25 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
 
     Added columns: ``_is_null`` (the JSON literal null), ``_decodable``,
     ``_problem`` (why it does not decode, else NULL), ``_event_date`` (the
-    date string as sent) and ``_content_id``, ``_view_cnt``, ``_gift_cnt``
-    (BIGINT, NULL unless decodable). The parse, the variant and its shape
-    are computed once, in their own projections, so each field reads them
-    instead of repeating the parse.
+    date string as sent), ``_day`` (its strict DATE) and ``_content_id``,
+    ``_view_cnt``, ``_gift_cnt`` (BIGINT, NULL unless decodable).
+
+    Payloads in the producers' own compact form (:data:`COMPACT_FORM`) are
+    read with one pattern match and one split; only the others are parsed as
+    JSON. The parse, the variant and its shape are computed once, in their
+    own projections, so each field reads them instead of repeating the parse.
     """
     raw = F.col(value)
     df = df.withColumn("_text", raw.cast("string"))
-    df = df.withColumn("_utf8", F.is_valid_utf8(F.col("_text")))
-    df = df.withColumn("_json", F.when(F.col("_utf8"), F.try_parse_json(F.col("_text"))))
+    df = df.withColumn("_fast", F.coalesce(F.col("_text").rlike(COMPACT_FORM), F.lit(False)))
+    fast = F.col("_fast")
+    # Compact payloads split into ['', key, date, key, n, key, n, key, n, ''].
+    df = df.withColumn("_parts", F.when(fast, F.split(F.col("_text"), r'[":,{}]+')))
+    df = df.withColumn("_utf8", F.when(~fast, F.is_valid_utf8(F.col("_text"))))
+    df = df.withColumn("_json", F.when(~fast & F.col("_utf8"), F.try_parse_json(F.col("_text"))))
     df = df.withColumn("_shape", F.schema_of_variant(F.col("_json")))
     json, shape = F.col("_json"), F.col("_shape")
-    df = df.withColumns({"_kind_" + name: _field_type(shape, name) for name in COUNTER_FIELDS})
+    df = df.withColumns({"_kind_" + name: _field_type(json, name) for name in COUNTER_FIELDS})
     df = df.withColumns({"_raw_" + name: _counter(json, F.col("_kind_" + name), name)
                          for name in COUNTER_FIELDS}
                         | {"_shape_ok": F.coalesce(shape.rlike(OBJECT_SHAPE), F.lit(False)),
@@ -80,8 +94,9 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     numbers_ok = F.lit(True)
     for name in COUNTER_FIELDS:
         numbers_ok = numbers_ok & F.col("_raw_" + name).isNotNull()
-    decodable = F.col("_shape_ok") & numbers_ok
-    problem = (F.when(raw.isNull(), F.lit("NULL value (tombstone)"))
+    decodable = fast | (F.col("_shape_ok") & numbers_ok)
+    problem = (F.when(fast, F.lit(None).cast("string"))
+               .when(raw.isNull(), F.lit("NULL value (tombstone)"))
                .when(F.length(raw) == 0, F.lit("empty value"))
                .when(~F.col("_utf8"), F.lit("not valid UTF-8"))
                .when(json.isNull(), F.lit("not valid JSON"))
@@ -93,11 +108,14 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
         "_decodable": decodable,
         "_problem": problem,
     })
-    d = F.col("_decodable")
-    df = df.withColumns({"_event_date": F.when(d, F.col("_date_raw"))}
-                        | {"_" + name: F.when(d, F.col("_raw_" + name)) for name in COUNTER_FIELDS})
+    d, parts = F.col("_decodable"), F.col("_parts")
+    df = df.withColumns(
+        {"_event_date": F.when(fast, parts.getItem(2)).when(d, F.col("_date_raw"))}
+        | {"_" + name: F.when(fast, parts.getItem(4 + 2 * i).cast("bigint"))
+                        .when(d, F.col("_raw_" + name))
+           for i, name in enumerate(COUNTER_FIELDS)})
     df = df.withColumn("_day", strict_date(F.col("_event_date")))
-    return df.drop("_text", "_utf8", "_json", "_shape", "_shape_ok", "_date_raw",
+    return df.drop("_text", "_fast", "_parts", "_utf8", "_json", "_shape", "_shape_ok", "_date_raw",
                    *["_raw_" + name for name in COUNTER_FIELDS],
                    *["_kind_" + name for name in COUNTER_FIELDS])
 
@@ -105,17 +123,11 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
 def strict_date(text: Column) -> Column:
     """A DATE from ASCII ``yyyy-M-d`` naming a real day (year 1 on), else NULL.
 
-    The calendar check is plain integer arithmetic: a format-based parser
-    costs far more per row, most of it on the text that does not parse.
+    The pattern admits only the wanted shape; Spark's own date cast then
+    rejects days that do not exist (such as February 30). This is far cheaper
+    per row than a format-based parser.
     """
-    parts = F.split(text, "-")
-    y, m, d = (parts.getItem(i).cast("int") for i in range(3))
-    leap = ((y % 4) == 0) & (((y % 100) != 0) | ((y % 400) == 0))
-    month_days = (F.when(m == 2, F.when(leap, 29).otherwise(28))
-                  .when(m.isin(4, 6, 9, 11), 30)
-                  .otherwise(31))
-    real = (y >= 1) & m.between(1, 12) & (d >= 1) & (d <= month_days)
-    return F.when(text.rlike(DATE_TEXT), F.when(real, F.make_date(y, m, d)))
+    return F.when(text.rlike(DATE_TEXT) & ~text.startswith("0000-"), text.try_cast("date"))
 
 
 def verdict_columns(excluded_ids: list[int]) -> tuple[Column, Column, Column]:

@@ -45,8 +45,11 @@ def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataFrame:
-    """Classified messages keeping the raw value only where it is rejected."""
-    c = validate.classify(messages, excluded_ids)
+    """Classified messages keeping the raw value only where it is rejected.
+
+    Decoding is spread over all cores first when the input has few splits.
+    """
+    c = validate.classify(spread_over_cores(messages), excluded_ids)
     return c.withColumn("msg_value",
                         F.when(F.col("verdict") == "rejected", F.col("msg_value")))
 
