@@ -34,10 +34,13 @@ def is_large(amount: Column, large: float) -> Column:
     return (amount >= F.lit(large)) & ~F.isnan(amount)
 
 
-def time_bucket(ts: Column, width: int) -> Column:
-    """floor(ts / width) in exact integer arithmetic (negative times too)."""
-    w = F.lit(width).cast("bigint")
-    return ((ts - F.pmod(ts, w)) / w).cast("bigint")
+def time_bucket(ts: str, width: int) -> Column:
+    """floor(ts / width) for BIGINT column ``ts``, in exact integer arithmetic.
+
+    ``pmod`` keeps negative times in the right bucket and ``div`` is integral
+    division, so no value passes through a double.
+    """
+    return F.expr(f"(`{ts}` - pmod(`{ts}`, {int(width)}L)) div {int(width)}L")
 
 
 def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
@@ -55,19 +58,19 @@ def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
     """
     width = max(int(within_ms), 1)
     cols = transactions.columns
-    tx = transactions.withColumn("_b", time_bucket(F.col("timestamp_ms"), width))
+    tx = transactions.withColumn("_b", time_bucket("timestamp_ms", width))
     smalls = tx.where(is_small(F.col("amount"), small))
     per_bucket = (smalls.groupBy("account_id", "_b")
                   .agg(F.min(F.struct("timestamp_ms", "seq")).alias("_first"),
                        F.max("timestamp_ms").alias("_last")))
-    # Line up each bucket's first small row with the previous bucket's
-    # latest small time, keyed by the bucket where large rows look them up.
-    probes = (per_bucket.select("account_id", "_b", "_first",
-                                F.lit(None).cast("bigint").alias("_prev_last"))
-              .unionByName(per_bucket.select(
-                  "account_id", (F.col("_b") + 1).alias("_b"),
-                  F.lit(None).cast(per_bucket.schema["_first"].dataType).alias("_first"),
-                  F.col("_last").alias("_prev_last"))))
+    # Offer each bucket's first small row to large rows of the same bucket,
+    # and its latest small time to large rows of the next bucket.
+    first_type = per_bucket.schema["_first"].dataType
+    probes = per_bucket.select("account_id", F.inline(F.array(
+        F.struct(F.col("_b").alias("_b"), F.col("_first").alias("_first"),
+                 F.lit(None).cast("bigint").alias("_prev_last")),
+        F.struct((F.col("_b") + 1).alias("_b"), F.lit(None).cast(first_type).alias("_first"),
+                 F.col("_last").alias("_prev_last")))))
     larges = tx.where(is_large(F.col("amount"), large)).alias("l")
     p = probes.alias("p")
     same_bucket = F.col("p._first") < F.struct(F.col("l.timestamp_ms"), F.col("l.seq"))
@@ -75,7 +78,10 @@ def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
     cond = ((F.col("l.account_id") == F.col("p.account_id"))
             & (F.col("l._b") == F.col("p._b"))
             & (F.coalesce(same_bucket, F.lit(False)) | F.coalesce(prev_bucket, F.lit(False))))
-    return larges.join(p, cond, "left_semi").select(*[F.col("l." + c) for c in cols])
+    # Both sides grow with the data, so the join is a sort-merge join on
+    # (account, bucket) rather than a broadcast of an estimated size.
+    return (larges.join(p.hint("merge"), cond, "left_semi")
+            .select(*[F.col("l." + c) for c in cols]))
 
 
 def alert_all(transactions: DataFrame) -> DataFrame:

@@ -20,8 +20,12 @@ def write_table(df: DataFrame, path: str, partition_by: str = "event_date",
     too large for one task, so a hot day or hot content never lands in a
     single writer. Each file is then sorted by the table's sort key.
     """
-    (df.hint("rebalance", partition_by)
-       .sortWithinPartitions(*sort_by)
+    spread = (df.hint("rebalance", partition_by)
+              if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true") == "true"
+              # Without adaptive execution a rebalance cannot split a hot day;
+              # range partitioning on the sort key spreads it instead.
+              else df.repartitionByRange(partition_by, *sort_by))
+    (spread.sortWithinPartitions(*sort_by)
        .write.mode(mode)
        .partitionBy(partition_by)
        .parquet(path))

@@ -30,7 +30,7 @@ def small_then_large_stream(transactions: DataFrame, small: float = SMALL_AMOUNT
     cols = transactions.columns
     tx = (transactions
           .withColumn("_time", F.timestamp_millis(F.col("timestamp_ms")))
-          .withColumn("_b", time_bucket(F.col("timestamp_ms"), width)))
+          .withColumn("_b", time_bucket("timestamp_ms", width)))
     larges = tx.where(is_large(F.col("amount"), large)).withWatermark("_time", delay).alias("l")
     smalls = (tx.where(is_small(F.col("amount"), small))
               .select(F.col("account_id").alias("s_account"),
