@@ -171,3 +171,15 @@ def expected_small(data_dir, folder):
     counts = Counter(brute.verdict(m["msg_value"])[0] for m in msgs)
     return dict(rows=len(msgs), rejected_rows=counts["rejected"], excluded_rows=counts["excluded"],
                 skipped_rows=counts["skipped"])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_quarantine_report_counts(spark, data_dir, folder):
+    from tidepool.plans import monitor
+    report = monitor.quarantine_report(spark, f"{data_dir}/{folder}").collect()
+    per_partition = Counter()
+    for r in report:
+        per_partition[(r.topic, r.kafka_partition)] += r.deliveries
+        assert r.first_offset <= r.last_offset and r.problem
+    want = Counter(k[:2] for k, v in expected(folder)["verdicts"].items() if v == "rejected")
+    assert per_partition == want
