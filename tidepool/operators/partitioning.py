@@ -16,3 +16,16 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def partition_by_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
+    """Route rows by key so each key's rows are contiguous and in order.
+
+    Range partitioning on the key (then ``order``) puts each key's rows in
+    one partition, or in consecutive partitions when a key is too large for
+    one, and sorts every partition by key and order. A hot key is therefore
+    split over several writers instead of overloading one, while each writer
+    still sees its share of the key in order.
+    """
+    cols = list(keys) + list(order or [])
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidepool import schemas
-from tidepool.functions.payload import decode_payload, verdict_columns
+from tidepool.functions.payload import decode_payload, strict_date, verdict_columns
 from tidepool.session import apply_required_conf
 
 DEFAULT_EXCLUDED = (1234,)
@@ -126,3 +126,31 @@ def accepted_once(classified: DataFrame) -> DataFrame:
     rows removes them with a hash aggregate (partial aggregation first).
     """
     return accepted(classified, with_delivery=True).distinct()
+
+
+def exclude_content(events: DataFrame, excluded_ids: Iterable[int] = DEFAULT_EXCLUDED) -> DataFrame:
+    """Typed events without the excluded content ids (a NULL id is kept)."""
+    ids = list(excluded_ids)
+    if not ids:
+        return events
+    return events.where(~F.coalesce(F.col("content_id").isin(ids), F.lit(False)))
+
+
+def to_table_rows(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split decoded events into stored rows and rows that cannot be stored.
+
+    Stored rows carry ``event_date`` as the DATE its ``yyyy-M-d`` text names
+    and no negative number (the destination's columns are unsigned). The
+    second frame keeps the other events with a ``reason``.
+    """
+    day = strict_date(F.col("event_date"))
+    negative = (F.col("content_id") < 0) | (F.col("view_cnt") < 0) | (F.col("gift_cnt") < 0)
+    reason = (F.when(day.isNull(), F.concat(F.lit("bad event_date: "),
+                                            F.coalesce(F.col("event_date"), F.lit("NULL"))))
+              .when(negative, F.lit("negative number")))
+    checked = events.withColumns({"_day": day, "_reason": reason})
+    stored = select_where(checked, F.col("_reason").isNull(),
+                          [F.col("_day").alias("event_date"), "content_id", "view_cnt", "gift_cnt"])
+    bad = select_where(checked, F.col("_reason").isNotNull(),
+                       [c for c in events.columns] + [F.col("_reason").alias("reason")])
+    return stored, bad
