@@ -236,3 +236,15 @@ def test_alert_every_transaction_stream(spark, data_dir, scratch_dir):
     got = batch_fraud.read_alert_lines(spark, f"{scratch_dir}/alerts")
     assert got.count() == pq.read_table(src).num_rows
     assert got.where(F.col("id").isNull()).count() == 0
+
+
+def test_once_stream_with_bounded_state_keeps_in_time_copies_out(spark, data_dir, scratch_dir):
+    # Copies in the table arrive within minutes; a three-day bound removes them all.
+    src = f"{data_dir}/sf0.01/event_messages.parquet"
+    stream = read_table_stream(spark, src, schemas.MESSAGES)
+    out = f"{scratch_dir}/out"
+    q = singest.start_ingest(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ck",
+                             mode="once", available_now=True, max_delay="3 days")
+    q.awaitTermination()
+    got = rows(singest.read_appended(spark, f"{out}/table"))
+    assert got == rows(batch_ingest.ingest_events_once(spark, f"{data_dir}/sf0.01"))

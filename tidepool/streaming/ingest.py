@@ -55,22 +55,40 @@ def batch_writer(table: str, quarantine: str, shape: Callable[[DataFrame], DataF
     return write
 
 
+def unique_deliveries(messages: DataFrame, max_delay: str | None = None) -> DataFrame:
+    """Each delivery (topic, partition, offset) once across micro-batches.
+
+    Without ``max_delay`` every delivery key stays in the state store, so a
+    copy is recognised however late it comes; state grows with the number
+    of deliveries. With ``max_delay`` (for example ``"3 days"``) a key is
+    forgotten once the producer-time watermark has passed it by that much,
+    which bounds the state; copies arriving later than that are stored again,
+    and records older than the watermark are dropped.
+    """
+    if max_delay is None:
+        return messages.dropDuplicates(schemas.DELIVERY_KEY)
+    return (messages.withWatermark("kafka_ts", max_delay)
+            .dropDuplicatesWithinWatermark(schemas.DELIVERY_KEY))
+
+
 def start_ingest(messages: DataFrame, table: str, quarantine: str, checkpoint: str, *,
                  mode: str = "append", excluded_ids: Iterable[int] = DEFAULT_EXCLUDED,
-                 interval: str = DEFAULT_INTERVAL, available_now: bool = False) -> StreamingQuery:
+                 interval: str = DEFAULT_INTERVAL, available_now: bool = False,
+                 max_delay: str | None = None) -> StreamingQuery:
     """Start loading a message stream into ``table``.
 
     ``mode`` is ``append`` (every accepted message), ``once`` (each
     delivery once), ``latest`` (replacing) or ``summed`` (summing, each
     delivery once). Rejected messages go to ``quarantine``, each delivery
-    once in the ``once`` and ``summed`` modes.
+    once in the ``once`` and ``summed`` modes. ``max_delay`` bounds the
+    de-duplication state of those two modes (see :func:`unique_deliveries`).
     """
     shapes = {"append": stored_rows, "once": stored_rows, "latest": newest_in_batch,
               "summed": dedup.sum_per_key}
     if mode not in shapes:
         raise ValueError(f"unknown ingest mode {mode!r}")
     if mode in ("once", "summed"):
-        messages = messages.dropDuplicates(schemas.DELIVERY_KEY)
+        messages = unique_deliveries(messages, max_delay)
     writer = messages.writeStream.foreachBatch(batch_writer(table, quarantine, shapes[mode],
                                                             excluded_ids))
     return start_stream(writer, checkpoint, interval=interval, available_now=available_now)
