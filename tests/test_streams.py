@@ -248,3 +248,25 @@ def test_once_stream_with_bounded_state_keeps_in_time_copies_out(spark, data_dir
     q.awaitTermination()
     got = rows(singest.read_appended(spark, f"{out}/table"))
     assert got == rows(batch_ingest.ingest_events_once(spark, f"{data_dir}/sf0.01"))
+
+
+@pytest.mark.parametrize("name,batch", [
+    ("ingest_events_stream", "ingest_events"), ("ingest_events_once_stream", "ingest_events_once"),
+    ("ingest_latest_stream", "ingest_latest"), ("ingest_summed_stream", "ingest_summed"),
+    ("drop_replays_stream", "drop_replays")])
+def test_stream_jobs_equal_batch_on_odd_tables(spark, data_dir, name, batch):
+    from tidepool.plans import streams
+    got = getattr(streams, name)(spark, f"{data_dir}/odd")
+    want = getattr(batch_ingest, batch)(spark, f"{data_dir}/odd")
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
+
+
+@pytest.mark.parametrize("name,batch", [("small_then_large_stream", "small_then_large"),
+                                        ("fraud_alerts_stream", "fraud_alerts"),
+                                        ("alert_every_transaction_stream", "alert_every_transaction")])
+def test_stream_fraud_jobs_equal_batch_on_odd_tables(spark, data_dir, name, batch):
+    from tidepool.plans import streams
+    got = getattr(streams, name)(spark, f"{data_dir}/odd")
+    want = getattr(batch_fraud, batch)(spark, f"{data_dir}/odd")
+    norm = lambda r: tuple("NaN" if v != v else v for v in r)
+    assert Counter(norm(r) for r in got.collect()) == Counter(norm(r) for r in want.collect())

@@ -59,23 +59,30 @@ def start_small_then_large(transactions: DataFrame, output: str, checkpoint: str
     return start_stream(writer, checkpoint, available_now=available_now)
 
 
-def start_fraud_alerts(transactions: DataFrame, output: str, checkpoint: str, *,
+def _alert_writer(lines: DataFrame, output: str | None):
+    """Text files at ``output``, or the console (standard output) when None."""
+    if output is None:
+        return lines.writeStream.format("console").option("truncate", "false")
+    return lines.writeStream.format("text").option("path", output)
+
+
+def start_fraud_alerts(transactions: DataFrame, output: str | None, checkpoint: str, *,
                        small: float = SMALL_AMOUNT, large: float = LARGE_AMOUNT,
                        within_ms: int = WITHIN_MS, delay: str = DEFAULT_DELAY,
                        available_now: bool = False) -> StreamingQuery:
     """Append one alert line per flagged transaction to text files.
 
     The file sink commits each micro-batch in its own log, so a restart
-    neither loses nor repeats an alert line.
+    neither loses nor repeats an alert line. With ``output`` None the lines
+    are printed to standard output instead.
     """
     flagged = small_then_large_stream(transactions, small, large, within_ms, delay)
     lines = format_alerts(flagged.select(F.col("account_id").alias("id"))).select("alert")
-    writer = lines.writeStream.format("text").option("path", output)
-    return start_stream(writer, checkpoint, available_now=available_now)
+    return start_stream(_alert_writer(lines, output), checkpoint, available_now=available_now)
 
 
-def start_alert_every_transaction(transactions: DataFrame, output: str, checkpoint: str, *,
+def start_alert_every_transaction(transactions: DataFrame, output: str | None, checkpoint: str, *,
                                   available_now: bool = False) -> StreamingQuery:
     """Append an alert line for every transaction received (no state)."""
-    writer = alert_all(transactions).select("alert").writeStream.format("text").option("path", output)
-    return start_stream(writer, checkpoint, available_now=available_now)
+    lines = alert_all(transactions).select("alert")
+    return start_stream(_alert_writer(lines, output), checkpoint, available_now=available_now)
