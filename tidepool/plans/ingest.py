@@ -40,6 +40,127 @@ JOIN in_force c
 """
 
 
+# Reference SQL (DuckDB dialect) of the message verdicts: a WITH-clause body
+# defining ``verdicts`` (delivery columns, verdict, event_date_text, the typed
+# event_date and the three counters). It reads the first flat JSON object of
+# each payload with a pattern, checks its skeleton, takes the last value of a
+# repeated key and applies the same verdict order as the Spark job.
+_COUNTER_SQL = r"""CASE coalesce(json_type(v_{f}), 'NULL')
+      WHEN 'NULL' THEN 0::BIGINT
+      WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(v_{f}, '$'), '-?[0-9]+')
+                               THEN try_cast(json_extract_string(v_{f}, '$') AS BIGINT) END
+      WHEN 'BIGINT' THEN try_cast(v_{f}::VARCHAR AS BIGINT)
+      WHEN 'UBIGINT' THEN try_cast(v_{f}::VARCHAR AS BIGINT)
+      WHEN 'DOUBLE' THEN try_cast(trunc(try_cast(v_{f}::VARCHAR AS DOUBLE)) AS BIGINT)
+    END AS c_{f}"""
+
+MESSAGE_VERDICTS_SQL = r"""
+src AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_value,
+         try(decode(msg_value)) AS txt
+  FROM event_messages),
+cut AS (
+  SELECT *,
+    regexp_extract(txt, '^[ \t\n\r]*(\{(?:[^{}\[\]"]|"(?:[^"\\]|\\.)*")*\})', 1) AS o,
+    coalesce(regexp_matches(txt, '^[ \t\n\r]*null([^A-Za-z0-9_]|$)'), false) AS is_null
+  FROM src),
+tokens AS (
+  SELECT *,
+    regexp_replace(regexp_replace(regexp_replace(o, '"(?:[^"\\]|\\.)*"', 's', 'g'),
+                                  '-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?', 'n', 'g'),
+                   '[ \t\n\r]+', '', 'g') AS skeleton
+  FROM cut),
+parsed AS (
+  SELECT *,
+    o <> '' AND json_valid(o)
+      AND regexp_full_match(skeleton, '\{(s:[sn]|s:true|s:false|s:null)?(,s:(?:[sn]|true|false|null))*\}')
+      AS well_formed,
+    CASE WHEN o <> '' AND json_valid(o) THEN list_reverse(json_keys(o)) END AS rkeys,
+    CASE WHEN o <> '' AND json_valid(o) THEN list_reverse(json_extract(o, '$.*')) END AS rvals
+  FROM tokens),
+fields AS (
+  SELECT *,
+    rvals[list_position(rkeys, 'content_id')] AS v_content_id,
+    rvals[list_position(rkeys, 'view_cnt')] AS v_view_cnt,
+    rvals[list_position(rkeys, 'gift_cnt')] AS v_gift_cnt,
+    rvals[list_position(rkeys, 'event_date')] AS v_event_date
+  FROM parsed),
+typed AS (
+  SELECT *,
+    well_formed AND list_has_all(['event_date', 'content_id', 'view_cnt', 'gift_cnt'], rkeys) AS keys_ok,
+    coalesce(json_type(v_event_date), 'NULL') IN ('VARCHAR', 'NULL') AS date_ok,
+    CASE WHEN json_type(v_event_date) = 'VARCHAR' THEN json_extract_string(v_event_date, '$') END AS event_date_text,
+    {COUNTERS}
+  FROM fields),
+decoded AS (
+  SELECT *,
+    NOT is_null AND keys_ok AND date_ok AND c_content_id IS NOT NULL AND c_view_cnt IS NOT NULL
+      AND c_gift_cnt IS NOT NULL AS decodable,
+    CASE WHEN regexp_full_match(event_date_text, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
+          AND NOT starts_with(event_date_text, '0000-')
+         THEN CAST(try_strptime(event_date_text, '%Y-%m-%d') AS DATE) END AS day
+  FROM typed),
+verdicts AS (
+  SELECT topic, kafka_partition, kafka_offset, kafka_ts, msg_value,
+    CASE WHEN is_null THEN 'skipped'
+         WHEN NOT decodable THEN 'rejected'
+         WHEN c_content_id = 1234 THEN 'excluded'
+         WHEN day IS NULL THEN 'rejected'
+         WHEN c_content_id < 0 OR c_view_cnt < 0 OR c_gift_cnt < 0 THEN 'rejected'
+         ELSE 'accepted' END AS verdict,
+    CASE WHEN decodable THEN event_date_text END AS event_date_text,
+    day AS event_date,
+    CASE WHEN decodable THEN c_content_id END AS content_id,
+    CASE WHEN decodable THEN c_view_cnt END AS view_cnt,
+    CASE WHEN decodable THEN c_gift_cnt END AS gift_cnt
+  FROM decoded)
+""".replace("{COUNTERS}", ",\n    ".join(
+    _COUNTER_SQL.replace("{f}", f) for f in ("content_id", "view_cnt", "gift_cnt")))
+
+DECODE_EVENTS_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, event_date_text AS event_date,
+       content_id, view_cnt, gift_cnt
+FROM verdicts WHERE verdict <> 'skipped' AND content_id IS NOT NULL
+"""
+
+INGEST_EVENTS_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT event_date, content_id, view_cnt, gift_cnt FROM verdicts WHERE verdict = 'accepted'
+"""
+
+INGEST_EVENTS_ONCE_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT event_date, content_id, view_cnt, gift_cnt FROM (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, event_date, content_id, view_cnt, gift_cnt
+  FROM verdicts WHERE verdict = 'accepted')
+"""
+
+INGEST_LATEST_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT event_date, content_id, view_cnt, gift_cnt FROM verdicts WHERE verdict = 'accepted'
+QUALIFY row_number() OVER (PARTITION BY event_date, content_id
+                           ORDER BY kafka_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1
+"""
+
+INGEST_SUMMED_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT event_date, content_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt,
+       CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
+FROM (SELECT DISTINCT topic, kafka_partition, kafka_offset, event_date, content_id, view_cnt, gift_cnt
+      FROM verdicts WHERE verdict = 'accepted')
+GROUP BY event_date, content_id
+"""
+
+SUM_PER_KEY_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL}
+SELECT event_date, content_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt,
+       CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
+FROM verdicts WHERE verdict = 'accepted'
+GROUP BY event_date, content_id
+"""
+
+
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return spread_over_cores(read_table(spark, source_dir, "event_messages"))
 

@@ -11,6 +11,7 @@ from tidepool import schemas
 from tidepool.functions.text import tsv_line
 from tidepool.operators import dedup, merge, validate
 from tidepool.operators.partitioning import spread_over_cores
+from tidepool.plans.ingest import MESSAGE_VERDICTS_SQL
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_lines, read_stored, write_lines, write_table
 from tidepool.sources.tables import read_table
@@ -39,6 +40,34 @@ GROUP BY event_date, content_id
 """
 
 
+UPSERT_LATEST_INTO_STORED_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL},
+candidates AS (
+  SELECT event_date, content_id, view_cnt, gift_cnt,
+         1 AS src, kafka_ts, kafka_partition, CAST(kafka_offset AS BIGINT) AS o
+  FROM verdicts WHERE verdict = 'accepted'
+  UNION ALL
+  SELECT event_date, content_id, view_cnt, gift_cnt, 0, NULL, NULL, seq FROM content_stats)
+SELECT event_date, content_id, view_cnt, gift_cnt FROM candidates
+QUALIFY row_number() OVER (PARTITION BY event_date, content_id
+                           ORDER BY src DESC, kafka_ts DESC, kafka_partition DESC, o DESC) = 1
+"""
+
+MERGE_SUMS_INTO_STORED_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL},
+new_rows AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, event_date, content_id, view_cnt, gift_cnt
+  FROM verdicts WHERE verdict = 'accepted'),
+all_rows AS (
+  SELECT event_date, content_id, view_cnt, gift_cnt FROM content_stats
+  UNION ALL
+  SELECT event_date, content_id, view_cnt, gift_cnt FROM new_rows)
+SELECT event_date, content_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt,
+       CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
+FROM all_rows GROUP BY event_date, content_id
+"""
+
+
 def _stored(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "content_stats")
 
