@@ -270,3 +270,38 @@ def test_stream_fraud_jobs_equal_batch_on_odd_tables(spark, data_dir, name, batc
     want = getattr(batch_fraud, batch)(spark, f"{data_dir}/odd")
     norm = lambda r: tuple("NaN" if v != v else v for v in r)
     assert Counter(norm(r) for r in got.collect()) == Counter(norm(r) for r in want.collect())
+
+
+def test_ingest_stream_recovers_from_a_failed_batch(spark, data_dir, scratch_dir):
+    """A micro-batch that fails after writing is replayed without repeats."""
+    parts = split_table(f"{data_dir}/sf0.01/event_messages.parquet", f"{scratch_dir}/parts", 3)
+    out = f"{scratch_dir}/out"
+    write = singest.batch_writer(f"{out}/table", f"{out}/quarantine", batch_ingest.stored_rows, (1234,))
+
+    def crash_after_writing_batch_1(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash before the batch commits")
+
+    def run(fn):
+        stream = read_table_stream(spark, f"{scratch_dir}/parts", schemas.MESSAGES, max_files_per_trigger=1)
+        q = (stream.writeStream.foreachBatch(fn).option("checkpointLocation", f"{out}/ck")
+             .trigger(availableNow=True).start())
+        try:
+            q.awaitTermination()
+        except Exception:
+            pass
+        return q
+
+    assert run(crash_after_writing_batch_1).exception() is not None
+    assert run(write).exception() is None
+    got = rows(singest.read_appended(spark, f"{out}/table"))
+    assert got == rows(batch_ingest.ingest_events(spark, f"{data_dir}/sf0.01"))
+    assert len(parts) == 3
+
+
+def test_snapshot_of_a_summed_stream_table(spark, data_dir, scratch_dir):
+    out = run_ingest_in_two_runs(spark, data_dir, scratch_dir, "summed")
+    snap = singest.snapshot(spark, f"{out}/table", "summed", f"{scratch_dir}/snapshot")
+    assert keyed(snap) == keyed(batch_ingest.ingest_summed(spark, f"{data_dir}/sf0.01"))
+    assert any(d.startswith("event_date=") for d in os.listdir(f"{scratch_dir}/snapshot"))

@@ -14,8 +14,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     already have at least that many splits (every large table) are left
     alone, so no shuffle is added at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def partition_by_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:

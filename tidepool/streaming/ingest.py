@@ -123,3 +123,20 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
 def read_summed(spark: SparkSession, table: str) -> DataFrame:
     """The table of a ``summed`` load: per key, the total over batches."""
     return dedup.sum_per_key(_read_batches(spark, table, _STORED_TYPES))
+
+
+READERS = {"append": read_appended, "once": read_appended, "latest": read_latest,
+           "summed": read_summed}
+
+
+def snapshot(spark: SparkSession, table: str, mode: str, output: str) -> DataFrame:
+    """Write the resolved rows of a stream-kept table as a plain table.
+
+    The micro-batch folders stay as they are (the stream keeps appending);
+    ``output`` receives one row per stored record (``append``, ``once``) or
+    per key (``latest``, ``summed``), partitioned by day and sorted, for
+    readers that want the table without resolving it.
+    """
+    from tidepool.sinks.table import read_stored, write_table
+    write_table(READERS[mode](spark, table), output)
+    return read_stored(spark, output)
