@@ -78,3 +78,29 @@ def test_decode_events_keeps_bad_dates_and_negatives(spark):
     out = decode_events(spark.createDataFrame(rows, MESSAGES)).collect()
     assert [(r.kafka_offset, r.event_date, r.content_id, r.view_cnt, r.gift_cnt) for r in out] == \
         [(1, "junk", 1234, -3, 0)]
+
+
+def test_lateness_matches_a_running_maximum(spark, data_dir):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from tidepool.operators.lateness import lateness
+    from tidepool.sources.tables import read_table
+    src = os.path.join(data_dir, "odd")
+    rows = pq.read_table(f"{src}/event_messages.parquet",
+                         columns=["topic", "kafka_partition", "kafka_offset", "kafka_ts"]).to_pylist()
+    unique = {(r["topic"], r["kafka_partition"], r["kafka_offset"]): r["kafka_ts"] for r in rows}
+    want, newest = {}, {}
+    for key in sorted(unique):
+        part = key[:2]
+        us = int(unique[key].timestamp() * 1_000_000)
+        want[key] = max(0, newest[part] - us) if part in newest else 0
+        newest[part] = max(newest.get(part, us), us)
+    deliveries = read_table(spark, src, "event_messages").select(
+        "topic", "kafka_partition", "kafka_offset", "kafka_ts").distinct()
+    for block in (7, 1000, 1_000_000):  # blocks much smaller than a partition, and larger
+        got = {(r.topic, r.kafka_partition, r.kafka_offset): r.lateness_us
+               for r in lateness(deliveries, block).collect()}
+        assert got == want
+    assert max(want.values()) > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import validate
 from tidepool.operators.joins import broadcast_if_small
+from tidepool.operators.lateness import lateness
 from tidepool.plans.ingest import EXCLUDED, _messages
 from tidepool.sources.tables import read_table
 
@@ -71,3 +72,26 @@ def quarantine_report(spark: SparkSession, source_dir: str,
                  F.max("kafka_offset").alias("last_offset"),
                  F.min("kafka_ts").alias("first_ts"),
                  F.max("kafka_ts").alias("last_ts")))
+
+
+def late_arrival_profile(spark: SparkSession, source_dir: str,
+                         block: int = 1_000_000) -> DataFrame:
+    """Per partition: deliveries and how late their producer times run.
+
+    Columns: deliveries, max_lateness_ms, p99_lateness_ms (approximate), and
+    the number of deliveries later than 10 minutes, 1 hour and 1 day. A
+    stream job with watermark delay D drops roughly the deliveries later
+    than D.
+    """
+    deliveries = (read_table(spark, source_dir, "event_messages")
+                  .select("topic", "kafka_partition", "kafka_offset", "kafka_ts").distinct())
+    late = lateness(deliveries, block)
+    ms = F.col("lateness_us") / 1000
+    minute = 60 * 1_000_000
+    return (late.groupBy("topic", "kafka_partition")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 (F.max("lateness_us") / 1000).cast("bigint").alias("max_lateness_ms"),
+                 F.percentile_approx(ms, 0.99).cast("bigint").alias("p99_lateness_ms"),
+                 F.count(F.when(F.col("lateness_us") > 10 * minute, 1)).alias("later_than_10_min"),
+                 F.count(F.when(F.col("lateness_us") > 60 * minute, 1)).alias("later_than_1_hour"),
+                 F.count(F.when(F.col("lateness_us") > 24 * 60 * minute, 1)).alias("later_than_1_day")))
