@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the Parquet tables and compare multisets."""
+"""Run result SQL in DuckDB over the Parquet tables and compare multisets."""
 
 from __future__ import annotations
 

@@ -91,7 +91,7 @@ def test_http_post_request_shape_and_errors(monkeypatch):
         sender.post(["x"])
 
 
-def test_http_reference_sample_line(spark):
+def test_http_sample_line(spark):
     df = spark.createDataFrame([("2024-06-01", 123456, 100, 5)],
                                "d string, content_id bigint, view_cnt bigint, gift_cnt bigint")
     df = df.select(F.to_date("d").alias("event_date"), "content_id", "view_cnt", "gift_cnt")
@@ -133,7 +133,8 @@ def test_compaction_is_idempotent(spark, data_dir, scratch_dir, job):
     src = first.withColumn("seq", F.monotonically_increasing_id()) if "seq" not in first.columns else first
     src.select(*cols).write.parquet(f"{scratch_dir}/again/content_stats.parquet")
     second = getattr(stored, job)(spark, f"{scratch_dir}/again")
-    key = lambda df: Counter(tuple(r) for r in df.select(*first.columns).collect())
+    def key(df):
+        return Counter(tuple(r) for r in df.select(*first.columns).collect())
     assert key(second) == key(first)
 
 

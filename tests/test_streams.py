@@ -129,7 +129,8 @@ def test_drop_replays_stream(spark, data_dir, scratch_dir):
     assert got.subtract(full).count() == 0
     # Only late records may be missing: older than the newest earlier time minus the delay.
     table = pq.read_table(src).to_pylist()
-    micros = lambda t: int(t.timestamp() * 1_000_000)
+    def micros(t):
+        return int(t.timestamp() * 1_000_000)
     delay = 10 * 60 * 1_000_000
     max_before, newest = {}, None
     for i, r in enumerate(table):
@@ -268,7 +269,8 @@ def test_stream_fraud_jobs_equal_batch_on_odd_tables(spark, data_dir, name, batc
     from tidepool.plans import streams
     got = getattr(streams, name)(spark, f"{data_dir}/odd")
     want = getattr(batch_fraud, batch)(spark, f"{data_dir}/odd")
-    norm = lambda r: tuple("NaN" if v != v else v for v in r)
+    def norm(r):
+        return tuple("NaN" if v != v else v for v in r)
     assert Counter(norm(r) for r in got.collect()) == Counter(norm(r) for r in want.collect())
 
 

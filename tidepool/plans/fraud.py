@@ -12,7 +12,7 @@ from tidepool.sinks.table import read_lines, write_lines
 from tidepool.sources.tables import read_table
 
 
-# Reference SQL (DuckDB dialect) for the default thresholds: small <= 1.00,
+# SQL of the result (DuckDB dialect) for the default thresholds: small <= 1.00,
 # large >= 500.00, within 60,000 ms; S before L in (timestamp_ms, seq) order.
 SMALL_THEN_LARGE_SQL = """
 SELECT l.seq, l.account_id, l.amount, l.timestamp_ms
@@ -56,7 +56,7 @@ def read_alert_lines(spark, path: str) -> DataFrame:
 
 def alert_every_transaction(spark: SparkSession, source_dir: str,
                             output_dir: str | None = None) -> DataFrame:
-    """The fraud job as first shipped: an alert line for every transaction."""
+    """The simplest fraud job: an alert line for every transaction received."""
     out = output_dir or job_dir(spark, "alert_every_transaction")
     write_alert_lines(fraud.alert_all(_transactions(spark, source_dir)), f"{out}/alerts")
     return read_alert_lines(spark, f"{out}/alerts")

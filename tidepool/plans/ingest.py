@@ -19,7 +19,7 @@ from tidepool.sources.tables import read_table
 EXCLUDED = validate.DEFAULT_EXCLUDED
 
 
-# Reference SQL (DuckDB dialect) for the jobs that need no payload decoding.
+# SQL of the result (DuckDB dialect) for the jobs that need no payload decoding.
 DROP_REPLAYS_SQL = """
 SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, msg_key, msg_value
 FROM event_messages
@@ -40,7 +40,7 @@ JOIN in_force c
 """
 
 
-# Reference SQL (DuckDB dialect) of the message verdicts: a WITH-clause body
+# SQL of the result (DuckDB dialect) of the message verdicts: a WITH-clause body
 # defining ``verdicts`` (delivery columns, verdict, event_date_text, the typed
 # event_date and the three counters). It reads the first flat JSON object of
 # each payload with a pattern, checks its skeleton, takes the last value of a

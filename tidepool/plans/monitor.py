@@ -13,7 +13,7 @@ from tidepool.operators.lateness import lateness
 from tidepool.plans.ingest import EXCLUDED, _messages
 from tidepool.sources.tables import read_table
 
-# Reference SQL (DuckDB dialect): lag of every group on every partition it
+# SQL of the result (DuckDB dialect): lag of every group on every partition it
 # committed, against the end of the partition in the message table.
 CONSUMER_LAG_SQL = """
 WITH in_force AS (

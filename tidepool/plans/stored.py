@@ -19,7 +19,7 @@ from tidepool.sources.tables import read_table
 EXCLUDED = validate.DEFAULT_EXCLUDED
 
 
-# Reference SQL (DuckDB dialect) over the content_stats table.
+# SQL of the result (DuckDB dialect) over the content_stats table.
 EXPORT_STORED_TSV_SQL = """
 SELECT strftime(event_date, '%Y-%m-%d') || chr(9) || CAST(content_id AS VARCHAR) || chr(9)
        || CAST(view_cnt AS VARCHAR) || chr(9) || CAST(gift_cnt AS VARCHAR) AS line
