@@ -69,11 +69,11 @@ def test_alert_all_and_format(spark):
 
 tx = st.tuples(st.integers(1, 3),
                st.sampled_from([0.5, 1.0, -2.0, 10.0, 499.99, 500.0, 900.0, float("nan"), float("inf")]),
-               st.integers(0, 200))
+               st.integers(-200, 200))
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(tx, max_size=25), st.sampled_from([0, 1, 30, 60, 1000]))
+@given(st.lists(tx, max_size=25), st.sampled_from([0, 1, 30, 60, 1000, 2 * 10 ** 18]))
 def test_matches_pair_search(spark, txs, within):
     rows = [(i, a, amt, at) for i, (a, amt, at) in enumerate(txs)]
     want = brute.small_then_large(

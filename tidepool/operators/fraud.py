@@ -43,6 +43,22 @@ def time_bucket(ts: str, width: int) -> Column:
     return F.expr(f"(`{ts}` - pmod(`{ts}`, {int(width)}L)) div {int(width)}L")
 
 
+# Within one bucket a row's place in (timestamp_ms, seq) order fits one
+# DECIMAL(38,0): (timestamp_ms - bucket start) * 10^20 + (seq + 2^63), as
+# long as the bucket is narrower than 10^18 ms. A decimal minimum keeps the
+# per-bucket aggregate a hash aggregate; wider buckets compare structs.
+_SEQ_SPAN = "100000000000000000000"
+_SEQ_SHIFT = "9223372036854775808"
+_MAX_PACKED_WIDTH = 10 ** 18
+
+
+def _place_in_bucket(width: int, ts: str = "timestamp_ms", seq: str = "seq",
+                     bucket: str = "_b") -> Column:
+    return F.expr(f"CAST(`{ts}` - `{bucket}` * {width}L AS DECIMAL(38,0)) * "
+                  f"CAST({_SEQ_SPAN} AS DECIMAL(38,0)) + "
+                  f"(CAST(`{seq}` AS DECIMAL(38,0)) + CAST({_SEQ_SHIFT} AS DECIMAL(38,0)))")
+
+
 def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
                      large: float = LARGE_AMOUNT, within_ms: int = WITHIN_MS) -> DataFrame:
     """Large transactions preceded by a small one within ``within_ms``.
@@ -59,10 +75,15 @@ def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
     width = max(int(within_ms), 1)
     cols = transactions.columns
     tx = transactions.withColumn("_b", time_bucket("timestamp_ms", width))
+    packed = width < _MAX_PACKED_WIDTH
+    if packed:
+        tx = tx.withColumn("_place", _place_in_bucket(width))
+        place = F.col("_place")
+    else:
+        place = F.struct("timestamp_ms", "seq")
     smalls = tx.where(is_small(F.col("amount"), small))
     per_bucket = (smalls.groupBy("account_id", "_b")
-                  .agg(F.min(F.struct("timestamp_ms", "seq")).alias("_first"),
-                       F.max("timestamp_ms").alias("_last")))
+                  .agg(F.min(place).alias("_first"), F.max("timestamp_ms").alias("_last")))
     # Offer each bucket's first small row to large rows of the same bucket,
     # and its latest small time to large rows of the next bucket.
     first_type = per_bucket.schema["_first"].dataType
@@ -73,7 +94,9 @@ def small_then_large(transactions: DataFrame, small: float = SMALL_AMOUNT,
                  F.col("_last").alias("_prev_last")))))
     larges = tx.where(is_large(F.col("amount"), large)).alias("l")
     p = probes.alias("p")
-    same_bucket = F.col("p._first") < F.struct(F.col("l.timestamp_ms"), F.col("l.seq"))
+    large_place = (F.col("l._place") if packed
+                   else F.struct(F.col("l.timestamp_ms"), F.col("l.seq")))
+    same_bucket = F.col("p._first") < large_place
     prev_bucket = F.col("p._prev_last") >= F.col("l.timestamp_ms") - F.lit(int(within_ms))
     cond = ((F.col("l.account_id") == F.col("p.account_id"))
             & (F.col("l._b") == F.col("p._b"))
