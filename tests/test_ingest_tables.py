@@ -183,3 +183,15 @@ def test_quarantine_report_counts(spark, data_dir, folder):
         assert r.first_offset <= r.last_offset and r.problem
     want = Counter(k[:2] for k, v in expected(folder)["verdicts"].items() if v == "rejected")
     assert per_partition == want
+
+
+def test_ingest_strict_without_rejected_messages_equals_ingest(spark, data_dir, scratch_dir):
+    import pyarrow as pa
+    src = pq.read_table(os.path.join(data_dir, "sf0.001", "event_messages.parquet"))
+    keep = [brute.verdict(v)[0] != "rejected" for v in src.column("msg_value").to_pylist()]
+    folder = os.path.join(scratch_dir, "clean")
+    os.makedirs(folder)
+    pq.write_table(src.filter(pa.array(keep)), os.path.join(folder, "event_messages.parquet"))
+    strict = ingest.ingest_events_strict(spark, folder)
+    assert _rows(strict) == _rows(ingest.ingest_events(spark, folder))
+    assert sum(_rows(strict).values()) > 0
