@@ -139,7 +139,9 @@ def test_compaction_is_idempotent(spark, data_dir, scratch_dir, job):
 
 
 def test_kafka_options_and_columns(spark):
-    opts = kafka_options("localhost:9092", "content-activity", max_offsets_per_trigger=1000)
+    opts = kafka_options("localhost:9092", "content-activity", max_offsets_per_trigger=1000,
+                         min_partitions=64)
+    assert opts["minPartitions"] == "64"
     assert opts["subscribe"] == "content-activity"
     assert opts["startingOffsets"] == "latest"
     assert opts["maxOffsetsPerTrigger"] == "1000"

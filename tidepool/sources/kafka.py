@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 def kafka_options(bootstrap_servers: str, topic: str,
                   starting_offsets: str = "latest",
                   max_offsets_per_trigger: int | None = None,
-                  extra: dict[str, str] | None = None) -> dict[str, str]:
-    """Options for ``readStream.format("kafka")``."""
+                  extra: dict[str, str] | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Options for ``readStream.format("kafka")``.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch (backpressure);
+    ``min_partitions`` splits the offset ranges of a micro-batch into at
+    least that many tasks, so decoding uses more cores than the topic has
+    partitions, without a shuffle.
+    """
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -28,6 +35,8 @@ def kafka_options(bootstrap_servers: str, topic: str,
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     options.update(extra or {})
     return options
 
@@ -47,11 +56,12 @@ def from_kafka_frame(raw: DataFrame) -> DataFrame:
 def read_messages(spark: SparkSession, bootstrap_servers: str, topic: str,
                   starting_offsets: str = "latest",
                   max_offsets_per_trigger: int | None = None,
-                  extra: dict[str, str] | None = None) -> DataFrame:
+                  extra: dict[str, str] | None = None,
+                  min_partitions: int | None = None) -> DataFrame:
     """Stream the records of one Kafka topic in the message schema.
 
     Needs the ``spark-sql-kafka`` package on the classpath.
     """
     options = kafka_options(bootstrap_servers, topic, starting_offsets,
-                            max_offsets_per_trigger, extra)
+                            max_offsets_per_trigger, extra, min_partitions)
     return from_kafka_frame(spark.readStream.format("kafka").options(**options).load())
