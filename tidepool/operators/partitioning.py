@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over every core when its scan yields fewer splits.
+def spread_over_cores(df: DataFrame, max_fan_out: int = 32) -> DataFrame:
+    """Spread ``df`` over more cores when its scan yields fewer splits.
 
     Payload decoding is CPU-bound. A table stored in a few large row groups
     gives a few read tasks, leaving most cores idle; a round-robin
-    repartition to the session's parallelism fixes that. Inputs that
-    already have at least that many splits (every large table) are left
-    alone, so no shuffle is added at scale.
+    repartition to the session's parallelism fixes that, at most
+    ``max_fan_out`` tasks per split so a small input is not cut into
+    thousands of tiny tasks on a large cluster. Inputs that already have at
+    least as many splits as cores (every large table) are left alone, so no
+    shuffle is added at scale.
     """
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
@@ -20,7 +22,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the input as it is.
         return df
-    return df.repartition(target) if splits < target else df
+    if splits >= target:
+        return df
+    return df.repartition(min(target, max(splits, 1) * max_fan_out))
 
 
 def partition_by_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
