@@ -195,3 +195,21 @@ def test_ingest_strict_without_rejected_messages_equals_ingest(spark, data_dir,
     strict = ingest.ingest_events_strict(spark, folder)
     assert _rows(strict) == _rows(ingest.ingest_events(spark, folder))
     assert sum(_rows(strict).values()) > 0
+
+
+@pytest.mark.parametrize("job", ["drop_replays", "ingest_events_once", "ingest_latest", "ingest_summed",
+                                 "validate_messages", "decode_events"])
+def test_extra_copies_change_nothing(spark, data_dir, scratch_dir, job):
+    """Law: adding copies of input rows leaves these jobs' output unchanged."""
+    import pyarrow as pa
+    src = pq.read_table(os.path.join(data_dir, "odd", "event_messages.parquet"))
+    copies = src.take(pa.array(range(0, src.num_rows, 7)))
+    folder = os.path.join(scratch_dir, "copied")
+    os.makedirs(folder)
+    pq.write_table(pa.concat_tables([src, copies]), os.path.join(folder, "event_messages.parquet"))
+    fn = getattr(ingest, job)
+
+    def multiset(df):
+        return Counter(tuple(r) for r in df.collect())
+
+    assert multiset(fn(spark, folder)) == multiset(fn(spark, f"{data_dir}/odd"))
