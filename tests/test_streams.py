@@ -307,3 +307,30 @@ def test_snapshot_of_a_summed_stream_table(spark, data_dir, scratch_dir):
     snap = singest.snapshot(spark, f"{out}/table", "summed", f"{scratch_dir}/snapshot")
     assert keyed(snap) == keyed(batch_ingest.ingest_summed(spark, f"{data_dir}/sf0.01"))
     assert any(d.startswith("event_date=") for d in os.listdir(f"{scratch_dir}/snapshot"))
+
+
+def test_small_then_large_stream_state_is_bounded_by_the_watermark(spark, scratch_dir):
+    """Join state is dropped once the watermark passes it."""
+    day = 86_400_000
+    folder = f"{scratch_dir}/tx"
+    seq = 0
+    fed = []
+    for d in range(6):  # six days of activity, one file per day
+        rows = []
+        for i in range(200):
+            seq += 1
+            amount = 0.5 if i % 2 else 600.0
+            rows.append((seq, (i // 2) % 10, amount, 1_700_000_000_000 + d * day + i * 1000))
+        fed.extend(rows)
+        spark.createDataFrame(rows, schemas.TRANSACTIONS).coalesce(1).write.mode("append").parquet(folder)
+    stream = read_table_stream(spark, folder, schemas.TRANSACTIONS, max_files_per_trigger=1)
+    q = sfraud.start_small_then_large(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True)
+    q.awaitTermination()
+    state_rows = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in q.recentProgress
+                  if p["stateOperators"] and p["numInputRows"] > 0]
+    assert len(state_rows) == 6
+    # Everything fed so far would be 1,200 rows and more; state holds about one day.
+    assert max(state_rows) < 2 * 200 * 2
+    got = {r.seq for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
+    want = brute.small_then_large([dict(seq=a, account_id=b, amount=c, timestamp_ms=t) for a, b, c, t in fed])
+    assert got == want and len(want) > 0
