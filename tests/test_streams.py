@@ -334,3 +334,24 @@ def test_small_then_large_stream_state_is_bounded_by_the_watermark(spark, scratc
     got = {r.seq for r in spark.read.parquet(f"{scratch_dir}/out").collect()}
     want = brute.small_then_large([dict(seq=a, account_id=b, amount=c, timestamp_ms=t) for a, b, c, t in fed])
     assert got == want and len(want) > 0
+
+
+def test_drop_replays_stream_state_is_bounded_by_the_watermark(spark, scratch_dir):
+    import datetime as dt
+    folder = f"{scratch_dir}/msgs"
+    start = dt.datetime(2025, 3, 1)
+    offset = 0
+    for d in range(5):  # five days, one file per day, each record sent twice
+        rows = []
+        for i in range(100):
+            offset += 1
+            row = ("content-activity", 0, offset, start + dt.timedelta(days=d, seconds=i), None, b"{}")
+            rows += [row, row]
+        spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.mode("append").parquet(folder)
+    stream = read_table_stream(spark, folder, schemas.MESSAGES, max_files_per_trigger=1)
+    q = sdedup.start_drop_replays(stream, f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True)
+    q.awaitTermination()
+    state_rows = [sum(op["numRowsTotal"] for op in p["stateOperators"]) for p in q.recentProgress
+                  if p["stateOperators"] and p["numInputRows"] > 0]
+    assert len(state_rows) == 5 and max(state_rows) <= 200
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 500
