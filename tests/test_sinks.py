@@ -155,3 +155,12 @@ def test_starting_offsets_from_commits(spark, data_dir):
     commits = read_table(spark, f"{data_dir}/sf0.001", "consumer_offsets")
     spec = json.loads(starting_offsets_json(offsets_in_force(commits, "activity-loader")))
     assert spec and all(isinstance(v, int) for parts in spec.values() for v in parts.values())
+    # The audit group has partitions without a commit: they start at the latest offset.
+    messages = read_table(spark, f"{data_dir}/sf0.001", "event_messages")
+    audit = json.loads(starting_offsets_json(offsets_in_force(commits, "activity-audit"), messages))
+    committed = {(r.topic, str(r.kafka_partition)) for r in
+                 offsets_in_force(commits, "activity-audit").collect()}
+    all_parts = {(r.topic, str(r.kafka_partition)) for r in
+                 messages.select("topic", "kafka_partition").distinct().collect()}
+    for topic, part in all_parts:
+        assert (audit[topic][part] == -1) == ((topic, part) not in committed)

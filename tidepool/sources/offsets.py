@@ -44,13 +44,23 @@ def read_from_committed_offsets(messages: DataFrame, consumer_offsets: DataFrame
     return m.join(o, cond, "left_semi")
 
 
-def starting_offsets_json(in_force: DataFrame) -> str:
+# In the Kafka source's offset JSON, -1 stands for the latest offset.
+LATEST = -1
+
+
+def starting_offsets_json(in_force: DataFrame, partitions: DataFrame | None = None) -> str:
     """``startingOffsets`` JSON for the Kafka source from offsets in force.
 
-    The frame has one row per topic partition, so collecting it moves only
-    partition metadata to the driver.
+    ``partitions`` (columns topic, kafka_partition) lists every partition of
+    the topic; those without a commit start at the latest offset, as a
+    consumer group without a commit does. Both frames have one row per
+    topic partition, so collecting them moves only partition metadata to
+    the driver.
     """
     spec: dict[str, dict[str, int]] = {}
+    if partitions is not None:
+        for row in partitions.select("topic", "kafka_partition").distinct().toLocalIterator():
+            spec.setdefault(row.topic, {})[str(row.kafka_partition)] = LATEST
     for row in in_force.select("topic", "kafka_partition", "committed_offset").toLocalIterator():
         spec.setdefault(row.topic, {})[str(row.kafka_partition)] = int(row.committed_offset)
     return json.dumps(spec, sort_keys=True)
