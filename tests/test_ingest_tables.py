@@ -213,3 +213,20 @@ def test_extra_copies_change_nothing(spark, data_dir, scratch_dir, job):
         return Counter(tuple(r) for r in df.collect())
 
     assert multiset(fn(spark, folder)) == multiset(fn(spark, f"{data_dir}/odd"))
+
+
+def test_results_do_not_depend_on_session_settings(spark, data_dir):
+    """ANSI mode, adaptive execution and the session time zone change nothing."""
+    changed = {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false",
+               "spark.sql.session.timeZone": "America/Los_Angeles"}
+    saved = {k: spark.conf.get(k) for k in changed}
+    try:
+        for k, v in changed.items():
+            spark.conf.set(k, v)
+        got = ingest.validate_messages(spark, f"{data_dir}/odd").collect()
+        assert {(r.topic, r.kafka_partition, r.kafka_offset): r.verdict for r in got} == \
+            expected("odd")["verdicts"]
+        assert _rows(ingest.ingest_events(spark, f"{data_dir}/odd")) == expected("odd")["stored"]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
