@@ -32,6 +32,12 @@ BATCH_CHARACTERS = 4_000_000
 HELD_SEGMENTS = 3_000_000
 """Segments that a task holds while it links its own documents."""
 
+SKETCH = 8
+"""64-bit words of a set's parity sketch."""
+
+MARKS = 1 << 22
+"""Size of the filter that keeps sets without a candidate out of the shuffle."""
+
 BAND = 1.5
 """Ratio of the largest to the smallest size in a band."""
 
@@ -94,6 +100,17 @@ def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mixed(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
+def parity_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of a set's shingles fall on them.
+
+    Sets differ in at least as many shingles as their sketches do in bits.
+    """
+    width = SKETCH * 64
+    place = np.repeat(np.arange(len(sizes)) * width, sizes) + (mixed(shingles) >> np.uint64(40)).astype(np.int64) % width
+    odd = (np.bincount(place, minlength=len(sizes) * width) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64).reshape(-1, SKETCH)
+
+
 def most_apart(smaller: np.ndarray, percent: int) -> int:
     """Shingles in one but not both of two linked sets, the smaller of a given size, at most."""
     larger = smaller * 100 // percent
@@ -202,6 +219,8 @@ def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame
 
     def passed_on(keys, nodes):
         first, left, right = links_by_key(keys, nodes)
+        # In reading order, rows of one node lie together and compress well.
+        first = np.sort(first)
         # Links found here travel under keys of their own.
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([keys[first], mixed(left.view(np.uint64) * _A + right.view(np.uint64)).view(np.int64)])),
@@ -288,34 +307,52 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     spark = documents.sparkSession
     folder = job_dir(spark, "similar_sets")
 
+    sketch = [f"sketch_{k}" for k in range(SKETCH)]
+
     def profile(batches):
         for batch in batches:
-            texts, n, nodes = batch.column("text").to_pylist(), [], []
+            texts, columns = batch.column("text").to_pylist(), []
             for part in slices([len(text or "") + 1 for text in texts], BATCH_CHARACTERS):
                 shingles, sizes = shingle_sets(texts[part], width)
-                n.append(sizes)
-                nodes.append(set_ids(shingles, sizes))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate(n)), pa.array(np.concatenate(nodes))],
-                                             ["doc_id", "n_shingles", "node"])
-
-    def read_sets(batches):
-        for batch in batches:
-            found = []
-            for text in batch.column("text").to_pylist():
-                found.append(shingle_sets([text], width)[0].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingles"])
+                columns.append(np.column_stack([sizes, set_ids(shingles, sizes), parity_sketches(shingles, sizes)]))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.ascontiguousarray(np.concatenate(columns).T))],
+                                             ["doc_id", "n_shingles", "node", *sketch])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
-    documents.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, node long").write.parquet(f"{folder}/profiles")
+    documents.mapInArrow(profile, f"doc_id {id_type}, n_shingles long, node long, " + ", ".join(f"{name} long" for name in sketch)
+                         ).write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
-    candidate_links(documents, width, percent).write.parquet(f"{folder}/candidates")
+    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(
+        F.min("doc_id").alias("doc_id"), *(F.max(name).alias(name) for name in ("n_shingles", *sketch)))
+
+    # Most chance candidates differ in too many bits already.
+    side = lambda name: nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", *sketch)))
+    both = F.col("a_n_shingles") + F.col("b_n_shingles")
+    apart = sum((F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in sketch), F.lit(0))
+    (candidate_links(documents, width, percent).join(side("a"), "a").join(side("b"), "b")
+     .where(apart <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b", "n").write.parquet(f"{folder}/candidates"))
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    nodes = profiles.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    used = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    (documents.join(nodes.join(used, "node"), "doc_id").dropDuplicates(["node"]).select("node", "text")
-     .mapInArrow(read_sets, "node long, shingles binary").write.parquet(f"{folder}/sets"))
+    used = nodes.select("node", "doc_id").join(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    used.write.parquet(f"{folder}/used")
+    used = spark.read.parquet(f"{folder}/used")
+    mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
+    marked = np.zeros(MARKS, dtype=bool)
+    marked[used.select(mark).distinct().toArrow().column("mark").to_numpy()] = True
+    marked = spark.sparkContext.broadcast(np.packbits(marked))
+
+    def read_sets(batches):
+        marks = np.unpackbits(marked.value).view(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(marks[batch.column("mark").to_numpy()]))
+            found = [shingle_sets([text], width) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([int(set_ids(*one)[0]) for one in found], pa.int64()),
+                 pa.array([one[0].tobytes() for one in found], pa.binary())], ["doc_id", "node", "shingles"])
+
+    (documents.select("doc_id", "text", mark).mapInArrow(read_sets, f"doc_id {id_type}, node long, shingles binary")
+     .join(used, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("node", "shingles").write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
     # Most nodes are settled by the partner they share most segments with.
