@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidepool.plans import monitor
 from tidepool.operators import (drop_replays, exclude_content, latest_per_key, partition_by_key,
                                 sum_per_key, to_table_rows)
 from tidepool.operators.validate import decode_events
@@ -104,3 +105,16 @@ def test_lateness_matches_a_running_maximum(spark, data_dir):
                for r in lateness(deliveries, block).collect()}
         assert got == want
     assert max(want.values()) > 0
+
+
+def test_drop_replays_by_key_keeps_one_row_per_key(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "k int, v string")
+    assert sorted(row.k for row in drop_replays(df, ["k"]).collect()) == [1, 2]
+
+
+def test_building_a_report_starts_no_job(spark, data_dir):
+    tracker, group = spark.sparkContext.statusTracker(), "plan-only"
+    spark.sparkContext.setJobGroup(group, "building plans")
+    monitor.consumer_lag(spark, f"{data_dir}/sf0.001")
+    monitor.late_arrival_profile(spark, f"{data_dir}/sf0.001")
+    assert not tracker.getJobIdsForGroup(group)

@@ -73,6 +73,7 @@ CASES = [
     (b'{"event_date":"2025-03-01","content_id":0100,"view_cnt":5,"gift_cnt":0}', "rejected", None),
     (b'{"event_date":"2025-03-01","content_id":100,"view_cnt":5,"gift_cnt":0}\n', "accepted", 100),
 ]
+from tidepool.functions.payload import decode_payload
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +119,18 @@ def test_strict_passes_excluded_bad_date(spark):
     df = spark.createDataFrame(rows, MESSAGES)
     out = validate.fail_on_rejected(validate.classify(df)).collect()
     assert [(r.content_id, r.view_cnt) for r in out] == [(5, 3)]
+
+
+@pytest.mark.parametrize("number, value", [
+    ("9223372036854775807e0", 9223372036854775807),
+    ("9223372036854775808e0", None),
+    ("1234567890123456789e0", 1234567890123456789),
+    ("9007199254740993E0", 9007199254740993),
+    ("-12.5e1", -125), ("0.00019e3", 0), ("1e18", 10 ** 18), ("1e99", None), ("5e-999999999999", 0), ("0e999999999999", 0),
+    ("1." + "9" * 60, 1),
+])
+def test_numbers_with_exponents_or_long_fractions_are_exact(spark, number, value):
+    for field in ("content_id", "view_cnt", "gift_cnt"):
+        text = f'{{"event_date":"2025-03-01", "{field}" : 7, "{field}" : {number}}} {{"{field}":3e0}}'
+        row = decode_payload(spark.createDataFrame([(bytearray(text.encode()),)], "msg_value binary")).first()
+        assert row["_" + field] == value and row["_decodable"] == (value is not None)

@@ -98,7 +98,7 @@ def test_http_sample_line(spark):
     assert deliver.insert_lines(df).first().line == "2024-06-01\t123456\t100\t5"
 
 
-def test_jdbc_round_trip_and_retries(spark, data_dir):
+def test_jdbc_round_trip_and_missing_database(spark, data_dir):
     rows = ingest.ingest_events(spark, f"{data_dir}/sf0.001")
     url = "jdbc:derby:memory:tidepool_sink_test;create=true"
     write_jdbc(rows, url, "STORED_ROWS", deliver.DERBY_DRIVER, batch_size=500)
@@ -106,7 +106,7 @@ def test_jdbc_round_trip_and_retries(spark, data_dir):
             .option("driver", deliver.DERBY_DRIVER).load())
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in rows.collect())
     with pytest.raises(Exception):
-        write_jdbc(rows, "jdbc:derby:memory:missing_db", "T", deliver.DERBY_DRIVER, retries=1)
+        write_jdbc(rows, "jdbc:derby:memory:missing_db", "T", deliver.DERBY_DRIVER)
 
 
 def test_jdbc_query_equals_ingest(spark, data_dir):

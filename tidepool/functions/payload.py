@@ -47,22 +47,48 @@ COMPACT_FORM = (r'^\{"event_date":"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}","content_id":
 DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 INTEGER_TEXT = r"^-?[0-9]+\z"
 
+# A JSON number, its sign, integer digits, fraction digits and exponent, and
+# the first object of a text that holds no other objects.
+NUMBER_TEXT = r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NUMBER_PARTS = r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?"
+FIRST_OBJECT = r'^\s*\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}'
+
 
 def _field_type(json: Column, field: str) -> Column:
     """The variant type name of ``field`` (BIGINT, STRING, ...), NULL if absent."""
     return F.schema_of_variant(F.try_variant_get(json, "$." + field, "variant"))
 
 
-def _counter(json: Column, kind: Column, field: str) -> Column:
+def _counter(json: Column, kind: Column, text: Column, field: str) -> Column:
     """A counter as a signed 64-bit integer; NULL when it does not decode."""
     path = "$." + field
     as_text = F.try_variant_get(json, path, "string")
     return (F.when(kind.isNull() | (kind == "VOID"), F.lit(0).cast("bigint"))
             .when(kind == "STRING",
                   F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
+            # The variant keeps such numbers as doubles, which lose digits.
+            .when(kind == "DOUBLE", exact_integer(F.regexp_extract(
+                F.regexp_extract(text, FIRST_OBJECT, 0), r'(?s).*"' + field + r'"\s*:\s*(' + NUMBER_TEXT + ")", 1)))
             .otherwise(F.try_variant_get(json, path, "bigint")))
 
 
+def exact_integer(number: Column) -> Column:
+    """The integer part of a JSON number's text, NULL beyond a signed 64-bit integer.
+
+    Works on the digits, so exponents and long fractions lose nothing.
+    """
+    part = lambda group: F.regexp_extract(number, "^" + NUMBER_PARTS + r"\z", group)
+    digits = F.concat(part(2), part(3))
+    significant = F.regexp_replace(digits, "^0+", "")
+    exponent = F.coalesce(part(4).try_cast("int"), F.when(part(4).startswith("-"), -10**9).otherwise(
+        F.when(part(4) == "", 0).otherwise(10**9)))
+    length = F.length(part(2)) + exponent - (F.length(digits) - F.length(significant))
+    whole = F.rpad(F.substring(significant, F.lit(1), length), F.greatest(length, F.lit(0)), "0")
+    return (F.when(number == "", F.lit(None).cast("bigint"))
+            .when((significant == "") | (length <= 0), F.lit(0).cast("bigint"))
+            .when(length <= 19, F.concat(part(1), whole).try_cast("bigint")))
+
+
 def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     """Add the decoded fields of the payload in column ``value``.
 
@@ -87,7 +113,7 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     df = df.withColumn("_shape", F.schema_of_variant(F.col("_json")))
     json, shape = F.col("_json"), F.col("_shape")
     df = df.withColumns({"_kind_" + name: _field_type(json, name) for name in COUNTER_FIELDS})
-    df = df.withColumns({"_raw_" + name: _counter(json, F.col("_kind_" + name), name)
+    df = df.withColumns({"_raw_" + name: _counter(json, F.col("_kind_" + name), F.col("_text"), name)
                          for name in COUNTER_FIELDS}
                         | {"_shape_ok": F.coalesce(shape.rlike(OBJECT_SHAPE), F.lit(False)),
                            "_date_raw": F.try_variant_get(json, "$." + DATE_FIELD, "string")})

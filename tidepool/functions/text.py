@@ -32,6 +32,6 @@ def tsv_line(event_date: Column, *numbers: Column) -> Column:
     The date is written as yyyy-MM-dd and integers in plain ASCII decimal,
     in the column order of the destination's insert statement.
     """
-    fields = [_tsv_field(F.date_format(event_date, "yyyy-MM-dd"))]
+    fields = [_tsv_field(event_date.cast("string"))]
     fields += [_tsv_field(n) for n in numbers]
     return F.concat_ws("\t", *fields)

@@ -20,15 +20,15 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 
 
-def drop_replays(messages: DataFrame, key: Sequence[str] = tuple(schemas.DELIVERY_KEY)) -> DataFrame:
-    """One row per delivery key, all columns unchanged.
+def drop_replays(messages: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """One row per delivery key, all columns unchanged; or one row per ``key``.
 
     Rows that share a delivery key are identical copies, so removing equal
     rows is the same as keeping one per key. Grouping on all columns plans a
     hash aggregate with map-side combining; keeping the first row per key
     would need a sort-based aggregate over binary payloads.
     """
-    return messages.distinct() if key else messages
+    return messages.distinct() if key is None else messages.dropDuplicates(list(key))
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str],

@@ -17,13 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import broadcast_if_small
 
 DEFAULT_BLOCK = 1_000_000
 
 
-def lateness(deliveries: DataFrame, block: int = DEFAULT_BLOCK,
-             max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def lateness(deliveries: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Deliveries (topic, kafka_partition, kafka_offset, kafka_ts) with ``lateness_us``.
 
     Repeated deliveries should be removed first; rows sharing an offset are
@@ -42,7 +40,7 @@ def lateness(deliveries: DataFrame, block: int = DEFAULT_BLOCK,
     in_block = Window.partitionBy(*part, "_block").orderBy("kafka_offset").rangeBetween(
         Window.unboundedPreceding, -1)
     d = d.withColumn("_in_block_max", F.max("_us").over(in_block))
-    d = d.join(broadcast_if_small(before_block, max_broadcast_rows), [*part, "_block"], "left")
+    d = d.join(before_block, [*part, "_block"], "left")
     newest_before = F.greatest(F.col("_in_block_max"), F.col("_prev_max"))
     late = F.greatest(F.coalesce(newest_before - F.col("_us"), F.lit(0)), F.lit(0))
     return d.select(*part, "kafka_offset", F.timestamp_micros("_us").alias("kafka_ts"),

@@ -5,26 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_over_cores(df: DataFrame, max_fan_out: int = 32) -> DataFrame:
-    """Spread ``df`` over more cores when its scan yields fewer splits.
-
-    Payload decoding is CPU-bound. A table stored in a few large row groups
-    gives a few read tasks, leaving most cores idle; a round-robin
-    repartition to the session's parallelism fixes that, at most
-    ``max_fan_out`` tasks per split so a small input is not cut into
-    thousands of tiny tasks on a large cluster. Inputs that already have at
-    least as many splits as cores (every large table) are left alone, so no
-    shuffle is added at scale.
+DECODE_PARTITIONS = "spark.tidepool.decodePartitions"
+"""Session setting: tasks that decode payloads; unset, one per split of the scan."""
+
+
+def spread_for_decoding(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over as many tasks as :data:`DECODE_PARTITIONS` says.
+
+    Decoding is CPU-bound, and a small table in one large row group gives one
+    read task. Large tables have splits enough and need no such shuffle, so
+    nothing is spread unless the setting asks for it.
     """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if splits >= target:
-        return df
-    return df.repartition(min(target, max(splits, 1) * max_fan_out))
+    tasks = df.sparkSession.conf.get(DECODE_PARTITIONS, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def partition_by_key(df: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidepool import schemas
 from tidepool.operators import dedup, validate
-from tidepool.operators.partitioning import spread_over_cores
+from tidepool.operators.partitioning import spread_for_decoding
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_stored, write_table
 from tidepool.sources.offsets import read_from_committed_offsets
@@ -162,7 +162,7 @@ GROUP BY event_date, content_id
 
 
 def _messages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spread_over_cores(read_table(spark, source_dir, "event_messages"))
+    return spread_for_decoding(read_table(spark, source_dir, "event_messages"))
 
 
 def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataFrame:
@@ -170,7 +170,7 @@ def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataF
 
     Decoding is spread over all cores first when the input has few splits.
     """
-    c = validate.classify(spread_over_cores(messages), excluded_ids)
+    c = validate.classify(messages, excluded_ids)
     return c.withColumn("msg_value",
                         F.when(F.col("verdict") == "rejected", F.col("msg_value")))
 

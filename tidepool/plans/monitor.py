@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators import validate
-from tidepool.operators.joins import broadcast_if_small
 from tidepool.operators.lateness import lateness
 from tidepool.plans.ingest import EXCLUDED, _messages
 from tidepool.sources.tables import read_table
@@ -31,14 +30,13 @@ LEFT JOIN ends e ON c.topic = e.topic AND c.kafka_partition = e.kafka_partition
 """
 
 
-def consumer_lag(spark: SparkSession, source_dir: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def consumer_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per group and partition: offset in force, partition end offset and lag.
 
     The end offset is one past the greatest offset of the partition in the
     message table; lag is the number of offsets the group has yet to read
     (negative when a commit lies beyond the end). Only partitions the group
-    has committed are listed. Both sides have one row per partition, so the
-    end offsets are broadcast after counting them.
+    has committed are listed. Both sides of the join have one row per partition.
     """
     commits = read_table(spark, source_dir, "consumer_offsets")
     latest = F.max(F.struct("committed_at", "committed_offset"))
@@ -47,8 +45,7 @@ def consumer_lag(spark: SparkSession, source_dir: str, max_broadcast_rows: int =
     ends = (read_table(spark, source_dir, "event_messages")
             .groupBy("topic", "kafka_partition")
             .agg((F.max("kafka_offset") + 1).alias("end_offset")))
-    joined = in_force.join(broadcast_if_small(ends, max_broadcast_rows),
-                           ["topic", "kafka_partition"], "left")
+    joined = in_force.join(ends, ["topic", "kafka_partition"], "left")
     return joined.select("group_id", "topic", "kafka_partition", "committed_offset", "end_offset",
                          (F.col("end_offset") - F.col("committed_offset")).alias("lag"))
 

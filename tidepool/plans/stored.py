@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.functions.text import tsv_line
 from tidepool.operators import dedup, merge, validate
-from tidepool.operators.partitioning import spread_over_cores
+from tidepool.operators.partitioning import spread_for_decoding
 from tidepool.plans.ingest import MESSAGE_VERDICTS_SQL
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_lines, read_stored, write_lines, write_table
@@ -105,7 +105,7 @@ def compact_stored_sum(spark: SparkSession, source_dir: str,
 
 
 def _new_rows(spark: SparkSession, source_dir: str, excluded_ids: Iterable[int]) -> DataFrame:
-    messages = spread_over_cores(read_table(spark, source_dir, "event_messages"))
+    messages = spread_for_decoding(read_table(spark, source_dir, "event_messages"))
     return validate.accepted(validate.classify(messages, excluded_ids), with_delivery=True)
 
 

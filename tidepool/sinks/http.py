@@ -74,9 +74,9 @@ class _Sender:
         request = urllib.request.Request(url, data=body, headers=headers, method="POST")
         try:
             with urllib.request.urlopen(request, timeout=self.timeout) as response:
-                status, detail = response.status, response.read(2048)
+                status, detail = response.status, response.read()
         except urllib.error.HTTPError as err:
-            status, detail = err.code, err.read(2048)
+            status, detail = err.code, err.read()
         if status != 200:
             raise RuntimeError(f"insert into {self.table} failed with HTTP {status}: "
                                f"{detail.decode('utf-8', 'replace')}")

@@ -7,7 +7,6 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import broadcast_if_small
 
 
 def offsets_in_force(consumer_offsets: DataFrame, group: str) -> DataFrame:
@@ -25,17 +24,15 @@ def offsets_in_force(consumer_offsets: DataFrame, group: str) -> DataFrame:
 
 
 def read_from_committed_offsets(messages: DataFrame, consumer_offsets: DataFrame,
-                                group: str, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+                                group: str) -> DataFrame:
     """Records at or after the group's offset in force, per partition.
 
     Partitions without a commit from the group contribute nothing: such a
     consumer starts at the latest offset. The offsets-in-force table has one
-    row per topic partition; it is broadcast when its counted size allows,
-    which also keeps a partition holding most of the records from landing
-    in one join task.
+    row per topic partition, so Spark broadcasts it by its estimated size;
+    beyond that, adaptive execution splits a partition with most records.
     """
-    in_force = broadcast_if_small(offsets_in_force(consumer_offsets, group),
-                                  max_broadcast_rows)
+    in_force = offsets_in_force(consumer_offsets, group)
     m = messages.alias("m")
     o = in_force.alias("o")
     cond = ((F.col("m.topic") == F.col("o.topic"))

@@ -100,7 +100,8 @@ def _read_batches(spark: SparkSession, table: str, columns: dict[str, T.DataType
     if ("://" not in table or table.startswith("file:")) and not os.path.isdir(local):
         schema = T.StructType([T.StructField(n, t) for n, t in columns.items()])
         return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", table).parquet(table)
+    # The schema is given, for a load that has accepted nothing has no files.
+    df = spark.read.schema(T.StructType([T.StructField(n, t) for n, t in columns.items()])).option("basePath", table).parquet(table)
     return df.select([F.col(n).cast(t).alias(n) for n, t in columns.items()])
 
 
