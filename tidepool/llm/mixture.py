@@ -24,6 +24,8 @@ WEIGHTS = (5, 2, 1)
 
 MOST_EPOCHS = 3
 BUCKET_ROWS = 5000
+BROADCAST_SOURCES = 100_000
+"""Sources up to which the plan is sent to all tasks; beyond, it is joined by source."""
 
 
 def word_count(text: str) -> Column:
@@ -122,7 +124,11 @@ def times_taken(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
     Adds copies, source_size and target.
     """
-    plan = plan.withColumnRenamed("source", "planned")
+    # Counted first, so that texts of a large source are not shuffled by its name.
+    spark, folder = plan.sparkSession, job_dir(plan.sparkSession, "mixture_plan")
+    plan.withColumnRenamed("source", "planned").write.parquet(f"{folder}/plan")
+    plan = spark.read.parquet(f"{folder}/plan")
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     bucket = F.coalesce(F.floor((1 - F.exp(-F.col("key") / F.col("mean_key"))) * F.col("buckets")), F.lit(0))
     sampled = (bucket < F.col("end_bucket")) | ((bucket == F.col("end_bucket")) & (F.struct("key", "doc_id") <= F.col("end")))
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("planned")))
