@@ -10,9 +10,10 @@ segments to spare for this. Sets with more empty segments than that also index
 each segment with one shingle left out; this costs more, so only they pay it,
 and it finds all pairs among them. Candidates are compared exactly.
 
-Equal sets are one node from the start. Each task first links the nodes that
-share a segment among its own documents and passes on one of them, so a group
-of thousands of near copies does not meet in one place.
+Equal sets are one node from the start. Nodes that share a segment are paired
+with each other if they are few. In a larger group each is paired with the
+first and the one before, which settles groups of near copies; pairs between
+parts of the group that are still apart are then looked at in full.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ from tidepool.llm.texts import slices
 from tidepool.session import job_dir
 
 BATCH_CHARACTERS = 4_000_000
-HELD_SEGMENTS = 3_000_000
-"""Segments that a task holds while it links its own documents."""
+FEW = 40
+"""Nodes of a segment that are all paired with each other."""
 
 SKETCH = 8
 """64-bit words of a set's parity sketch."""
@@ -180,28 +181,33 @@ def segment_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
             np.concatenate([*keys, np.zeros(0, dtype=np.uint64)]).view(np.int64))
 
 
-def links_by_key(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order rows by key and node; link each node of a key to the first one and the one before.
+def pairs_by_key(keys: np.ndarray, nodes: np.ndarray, large: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pair the nodes of each key; rows are ordered by key and node.
 
-    Returns the places of each key's first node in the order given, and both
-    ends of the links.
+    ``large`` says that the first key is known to have more than ``FEW`` nodes.
+    Returns both ends of the pairs, and whether each row's key is a large one.
     """
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, dtype=bool)
-    heads = np.flatnonzero(new)
-    head = nodes[heads[np.cumsum(new) - 1]] if len(keys) else nodes
-    rest = np.flatnonzero(~new)
-    left, right = np.concatenate([head[rest], nodes[rest - 1]]), np.concatenate([nodes[rest], nodes[rest]])
-    apart = left != right
-    pairs = np.unique(np.column_stack([left[apart], right[apart]]), axis=0)
-    return order[heads], pairs[:, 0], pairs[:, 1]
-
-
-def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of sets (a, b) that share a segment, by set number, each with its count."""
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    heads, run = np.flatnonzero(new), np.cumsum(new) - 1
+    many = np.diff(np.append(heads, len(keys))) > FEW
+    many[0] |= large
+    big = many[run]
+    rest = np.flatnonzero(big & ~new)
+    left, right = [nodes[heads[run[rest]]]], [nodes[rest]]
+    for step in range(1, FEW):
+        same = keys[step:] == keys[:-step]
+        if not same.any():
+            break
+        at = np.flatnonzero(same & ~big[step:] if step > 1 else same)
+        left.append(nodes[at])
+        right.append(nodes[at + step])
+    return np.concatenate(left), np.concatenate(right), big
+
+
+def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of set numbers (a, b) that share a segment, and nodes of large groups (key, a)."""
     def index(batches):
-        seen, keys, nodes = set(), [], []
+        seen = set()
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in slices([len(text or "") + 1 for text in texts], BATCH_CHARACTERS):
@@ -209,43 +215,65 @@ def candidate_links(documents: DataFrame, width: int, percent: int) -> DataFrame
                 ids = set_ids(shingles, sizes)
                 fresh = np.array([not (node in seen or seen.add(node)) for node in ids.tolist()])
                 owner, key = segment_keys(shingles[np.repeat(fresh, sizes)], sizes[fresh], percent)
-                keys.append(key)
-                nodes.append(ids[fresh][owner])
-                if sum(map(len, keys)) > HELD_SEGMENTS:
-                    yield passed_on(np.concatenate(keys), np.concatenate(nodes))
-                    keys, nodes = [], []
-        if keys:
-            yield passed_on(np.concatenate(keys), np.concatenate(nodes))
-
-    def passed_on(keys, nodes):
-        first, left, right = links_by_key(keys, nodes)
-        # In reading order, rows of one node lie together and compress well.
-        first = np.sort(first)
-        # Links found here travel under keys of their own.
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys[first], mixed(left.view(np.uint64) * _A + right.view(np.uint64)).view(np.int64)])),
-             pa.array(np.concatenate([nodes[first], left])),
-             pa.array(np.concatenate([np.zeros(len(first), dtype=np.int64), right]),
-                      mask=np.arange(len(first) + len(left)) < len(first))], ["key", "node", "other"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(ids[fresh][owner])], ["key", "node"])
 
     def link(batches):
-        key = head = before = None
+        keys = nodes = np.zeros(0, dtype=np.int64)
+        large = False
+
+        def paired(keys, nodes, large):
+            left, right, big = pairs_by_key(keys, nodes, large)
+            apart = left != right
+            left, right = left[apart], right[apart]
+            return big, pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([left, nodes[big]])),
+                 pa.array(np.concatenate([right, nodes[big]]), mask=np.arange(len(left) + big.sum()) >= len(left)),
+                 pa.array(np.concatenate([left, keys[big]]), mask=np.arange(len(left) + big.sum()) < len(left))], ["a", "b", "key"])
+
         for batch in batches:
-            done = batch.filter(pc.is_valid(batch.column("other")))
-            yield pa.RecordBatch.from_arrays([done.column("node"), done.column("other")], ["a", "b"])
-            rest = batch.filter(pc.is_null(batch.column("other")))
-            keys, nodes = rest.column("key").to_numpy(), rest.column("node").to_numpy()
-            if len(keys):
-                if key == keys[0]:  # the key goes on from the batch before
-                    keys, nodes = np.concatenate([[key, key], keys]), np.concatenate([[head, before], nodes])
-                _, left, right = links_by_key(keys, nodes)
-                yield pa.RecordBatch.from_arrays([pa.array(left), pa.array(right)], ["a", "b"])
-                key, before = keys[-1], nodes[-1]
-                head = nodes[np.searchsorted(keys, key)]
-
-    return (documents.select("text").mapInArrow(index, "key long, node long, other long")
-            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long")
-            .groupBy("a", "b").agg(F.count("*").alias("n")))
+            keys = np.concatenate([keys, batch.column("key").to_numpy()])
+            nodes = np.concatenate([nodes, batch.column("node").to_numpy()])
+            once = np.concatenate([[True], (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])])[:len(keys)]
+            keys, nodes = keys[once], nodes[once]
+            if not len(keys):
+                continue
+            last = int(np.searchsorted(keys, keys[-1]))
+            if len(keys) - last > FEW or (large and not last):
+                # A large group goes on with its first node and the last one so far.
+                _, found = paired(keys, nodes, large)
+                yield found
+                keys, nodes, large = keys[[last, -1]], nodes[[last, -1]], True
+            elif last:
+                yield paired(keys[:last], nodes[:last], large)[1]
+                keys, nodes, large = keys[last:], nodes[last:], False
+        if len(keys):
+            yield paired(keys, nodes, large)[1]
+
+    return (documents.select("text").mapInArrow(index, "key long, node long")
+            .repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long, key long"))
+
+
+def pairs_across(groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes in a group (key) with different roots that their sketches let pass."""
+    sketch = [f"sketch_{k}" for k in range(SKETCH)]
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, root, n = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles"))
+        bits = np.column_stack([table.column(name).to_numpy() for name in sketch])
+        order = np.argsort(n, kind="stable")
+        node, root, n, bits = node[order], root[order], n[order], bits[order]
+        left, right = [], []
+        for row in range(len(node) - 1):
+            end = np.searchsorted(n, n[row] * 100 // percent, side="right")
+            other = row + 1 + np.flatnonzero(root[row + 1:end] != root[row])
+            both = n[other] + n[row]
+            apart = np.bitwise_count(bits[other] ^ bits[row]).sum(axis=1)
+            other = other[apart <= both - 2 * -(-both * percent // (100 + percent))]
+            left.append(np.minimum(node[other], node[row]))
+            right.append(np.maximum(node[other], node[row]))
+        return pa.table({"a": np.concatenate([*left, np.zeros(0, np.int64)]), "b": np.concatenate([*right, np.zeros(0, np.int64)])})
+
+    return groups.groupBy("key").applyInArrow(compare, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -330,11 +358,15 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     side = lambda name: nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in ("n_shingles", *sketch)))
     both = F.col("a_n_shingles") + F.col("b_n_shingles")
     apart = sum((F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in sketch), F.lit(0))
-    (candidate_links(documents, width, percent).join(side("a"), "a").join(side("b"), "b")
+    shared_segments(documents, width, percent).write.parquet(f"{folder}/segments")
+    segments = spark.read.parquet(f"{folder}/segments")
+    large = segments.where("b is null").select("key", F.col("a").alias("node"))
+    (segments.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")).join(side("a"), "a").join(side("b"), "b")
      .where(apart <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b", "n").write.parquet(f"{folder}/candidates"))
     candidates = spark.read.parquet(f"{folder}/candidates")
 
-    used = nodes.select("node", "doc_id").join(candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
+    used = nodes.select("node", "doc_id").join(candidates.select(F.explode(F.array("a", "b")).alias("node"))
+                                                 .union(large.select("node")).distinct(), "node")
     used.write.parquet(f"{folder}/used")
     used = spark.read.parquet(f"{folder}/used")
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
@@ -366,7 +398,14 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     open_pairs = (candidates.join(first, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     verified(open_pairs, sets, percent).write.parquet(f"{folder}/more_links")
-    roots = components(links.union(spark.read.parquet(f"{folder}/more_links")))
+    links = links.union(spark.read.parquet(f"{folder}/more_links"))
+    roots = components(links)
+
+    rooted = large.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    across = pairs_across(rooted.join(split, "key").join(nodes.drop("doc_id"), "node"), percent)
+    verified(across, sets, percent).write.parquet(f"{folder}/last_links")
+    roots = components(links.union(spark.read.parquet(f"{folder}/last_links")))
 
     rooted = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
