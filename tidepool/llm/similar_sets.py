@@ -33,6 +33,9 @@ BATCH_CHARACTERS = 4_000_000
 FEW = 40
 """Nodes of a segment that are all paired with each other."""
 
+BLOCK = 4096
+"""Nodes of a large group that one task compares with as many others."""
+
 SKETCH = 8
 """64-bit words of a set's parity sketch."""
 
@@ -253,27 +256,46 @@ def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame
             .repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long, key long"))
 
 
-def pairs_across(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in a group (key) with different roots that their sketches let pass."""
+def pairs_across(groups: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Pairs of nodes in a group (key) with different roots that their sketches let pass.
+
+    ``groups`` has key, node, root, n_shingles and the sketch. Nodes outside a
+    group's main part, the root with most nodes, are each compared with the whole
+    group. Both sides are dealt in blocks, so a task holds about two blocks
+    however large the group is.
+    """
     sketch = [f"sketch_{k}" for k in range(SKETCH)]
+    parts = groups.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
+        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("main.n < n").select(
+        "key", F.col("main.root").alias("main"), F.ceil(F.col("n") / block).alias("blocks"),
+        F.ceil((F.col("n") - F.col("main.n")) / block).alias("other_blocks"))
+    own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
+    every = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+    place = lambda other, whole, is_other: F.struct(
+        other.alias("other_block"), whole.alias("block"), F.lit(is_other).alias("is_other"))
+    dealt = groups.join(parts, "key").select("key", "node", "root", "n_shingles", *sketch, F.inline(F.concat(
+        F.transform(every("other_blocks"), lambda other: place(other, own("blocks"), False)),
+        F.when(F.col("root") != F.col("main"), F.transform(every("blocks"), lambda whole: place(own("other_blocks"), whole, True)))
+        .otherwise(F.array().cast("array<struct<other_block:bigint,block:bigint,is_other:boolean>>")))))
 
     def compare(table: pa.Table) -> pa.Table:
-        node, root, n = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles"))
-        bits = np.column_stack([table.column(name).to_numpy() for name in sketch])
-        order = np.argsort(n, kind="stable")
-        node, root, n, bits = node[order], root[order], n[order], bits[order]
-        left, right = [], []
-        for row in range(len(node) - 1):
-            end = np.searchsorted(n, n[row] * 100 // percent, side="right")
-            other = row + 1 + np.flatnonzero(root[row + 1:end] != root[row])
-            both = n[other] + n[row]
-            apart = np.bitwise_count(bits[other] ^ bits[row]).sum(axis=1)
-            other = other[apart <= both - 2 * -(-both * percent // (100 + percent))]
-            left.append(np.minimum(node[other], node[row]))
-            right.append(np.maximum(node[other], node[row]))
+        table = table.sort_by("n_shingles")
+        node, root, n, is_other = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles", "is_other"))
+        bits = np.column_stack([table.column(name).to_numpy() for name in sketch]).view(np.uint64)
+        whole = np.flatnonzero(~is_other)
+        sizes, left, right = n[whole], [], []
+        for row in np.flatnonzero(is_other):
+            first = np.searchsorted(sizes, -(-n[row] * percent // 100))
+            near = whole[first:np.searchsorted(sizes, n[row] * 100 // percent, side="right")]
+            near = near[root[near] != root[row]]
+            both = n[near] + n[row]
+            apart = np.bitwise_count(bits[near] ^ bits[row]).sum(axis=1)
+            near = near[apart <= both - 2 * -(-both * percent // (100 + percent))]
+            left.append(np.minimum(node[near], node[row]))
+            right.append(np.maximum(node[near], node[row]))
         return pa.table({"a": np.concatenate([*left, np.zeros(0, np.int64)]), "b": np.concatenate([*right, np.zeros(0, np.int64)])})
 
-    return groups.groupBy("key").applyInArrow(compare, "a long, b long").distinct()
+    return dealt.groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -402,8 +424,7 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     roots = components(links)
 
     rooted = large.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
-    across = pairs_across(rooted.join(split, "key").join(nodes.drop("doc_id"), "node"), percent)
+    across = pairs_across(rooted.join(nodes.drop("doc_id"), "node"), percent)
     verified(across, sets, percent).write.parquet(f"{folder}/last_links")
     roots = components(links.union(spark.read.parquet(f"{folder}/last_links")))
 
