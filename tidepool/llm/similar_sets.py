@@ -322,20 +322,21 @@ def components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node reaches: node and root.
 
     Every round joins each node's neighbours to the smallest of them, first the
-    larger neighbours and then the smaller ones, until nothing changes. Rounds
-    are written to the checkpoint folder.
+    larger neighbours and then the smaller ones, until every node has one link
+    and leads to a node with none. Rounds are written to the checkpoint folder.
     """
-    spark, state = links.sparkSession, None
+    spark = links.sparkSession
     folder = job_dir(spark, "components")
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     step = 0
     while True:
         links.write.parquet(f"{folder}/{step}")
         links = spark.read.parquet(f"{folder}/{step}")
-        now = tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        state, step = now, step + 1
+        ends = links.selectExpr("a node", "1 down", "0 up").union(links.selectExpr("b", "0", "1")).groupBy("node").agg(
+            F.sum("down").alias("down"), F.max("up").alias("up"))
+        if not ends.where("down > 1 or down = 1 and up = 1").count():
+            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        step += 1
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).union(
@@ -345,6 +346,17 @@ def components(links: DataFrame) -> DataFrame:
             least.select("a", F.col("least").alias("b"))).distinct()
 
 
+def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` (node, root) after more links (a, b): only the roots that these join are grouped again."""
+    named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
+    between = links.join(named("a"), "a", "left").join(named("b"), "b", "left").select(
+        F.coalesce("a_root", "a").alias("a"), F.coalesce("b_root", "b").alias("b"))
+    above = components(between)
+    # A root has no row of its own in ``roots``, so it takes its row from ``above``.
+    return (roots.join(above.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left")
+            .select("node", F.coalesce("top", "root").alias("root")).union(above))
+
+
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar sets of ``width``-word shingles.
 
@@ -420,13 +432,12 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     open_pairs = (candidates.join(first, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     verified(open_pairs, sets, percent).write.parquet(f"{folder}/more_links")
-    links = links.union(spark.read.parquet(f"{folder}/more_links"))
-    roots = components(links)
+    roots = merged(roots, spark.read.parquet(f"{folder}/more_links"))
 
     rooted = large.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     across = pairs_across(rooted.join(nodes.drop("doc_id"), "node"), percent)
     verified(across, sets, percent).write.parquet(f"{folder}/last_links")
-    roots = components(links.union(spark.read.parquet(f"{folder}/last_links")))
+    roots = merged(roots, spark.read.parquet(f"{folder}/last_links"))
 
     rooted = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
