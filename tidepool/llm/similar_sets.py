@@ -188,7 +188,8 @@ def pairs_by_key(keys: np.ndarray, nodes: np.ndarray, large: bool) -> tuple[np.n
     """Pair the nodes of each key; rows are ordered by key and node.
 
     ``large`` says that the first key is known to have more than ``FEW`` nodes.
-    Returns both ends of the pairs, and whether each row's key is a large one.
+    Returns both ends of the pairs, and the rows of large keys that are paired with
+    their key's first node; those pairs come first.
     """
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
     heads, run = np.flatnonzero(new), np.cumsum(new) - 1
@@ -204,11 +205,14 @@ def pairs_by_key(keys: np.ndarray, nodes: np.ndarray, large: bool) -> tuple[np.n
         at = np.flatnonzero(same & ~big[step:] if step > 1 else same)
         left.append(nodes[at])
         right.append(nodes[at + step])
-    return np.concatenate(left), np.concatenate(right), big
+    return np.concatenate(left), np.concatenate(right), rest
 
 
 def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of set numbers (a, b) that share a segment, and nodes of large groups (key, a)."""
+    """Pairs of set numbers (a, b) that share a segment.
+
+    In a large group the pairs of the first node with every other have the segment's key.
+    """
     def index(batches):
         seen = set()
         for batch in batches:
@@ -225,13 +229,12 @@ def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame
         large = False
 
         def paired(keys, nodes, large):
-            left, right, big = pairs_by_key(keys, nodes, large)
+            left, right, rest = pairs_by_key(keys, nodes, large)
             apart = left != right
-            left, right = left[apart], right[apart]
-            return big, pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([left, nodes[big]])),
-                 pa.array(np.concatenate([right, nodes[big]]), mask=np.arange(len(left) + big.sum()) >= len(left)),
-                 pa.array(np.concatenate([left, keys[big]]), mask=np.arange(len(left) + big.sum()) < len(left))], ["a", "b", "key"])
+            key = np.concatenate([keys[rest], np.zeros(len(left) - len(rest), dtype=np.int64)])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(left[apart]), pa.array(right[apart]),
+                 pa.array(key[apart], mask=(np.arange(len(left)) >= len(rest))[apart])], ["a", "b", "key"])
 
         for batch in batches:
             keys = np.concatenate([keys, batch.column("key").to_numpy()])
@@ -243,14 +246,13 @@ def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame
             last = int(np.searchsorted(keys, keys[-1]))
             if len(keys) - last > FEW or (large and not last):
                 # A large group goes on with its first node and the last one so far.
-                _, found = paired(keys, nodes, large)
-                yield found
+                yield paired(keys, nodes, large)
                 keys, nodes, large = keys[[last, -1]], nodes[[last, -1]], True
             elif last:
-                yield paired(keys[:last], nodes[:last], large)[1]
+                yield paired(keys[:last], nodes[:last], large)
                 keys, nodes, large = keys[last:], nodes[last:], False
         if len(keys):
-            yield paired(keys, nodes, large)[1]
+            yield paired(keys, nodes, large)
 
     return (documents.select("text").mapInArrow(index, "key long, node long")
             .repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long, key long"))
@@ -271,18 +273,20 @@ def pairs_across(groups: DataFrame, percent: int, block: int = BLOCK) -> DataFra
         F.ceil((F.col("n") - F.col("main.n")) / block).alias("other_blocks"))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
-    place = lambda other, whole, is_other: F.struct(
-        other.alias("other_block"), whole.alias("block"), F.lit(is_other).alias("is_other"))
+    place = lambda other, whole, is_other, is_whole: F.struct(
+        other.alias("other_block"), whole.alias("block"), is_other.alias("is_other"), F.lit(is_whole).alias("is_whole"))
+    outside = F.col("root") != F.col("main")
+    # A node outside the main part is on both sides; where its two blocks meet it takes one row.
     dealt = groups.join(parts, "key").select("key", "node", "root", "n_shingles", *sketch, F.inline(F.concat(
-        F.transform(every("other_blocks"), lambda other: place(other, own("blocks"), False)),
-        F.when(F.col("root") != F.col("main"), F.transform(every("blocks"), lambda whole: place(own("other_blocks"), whole, True)))
-        .otherwise(F.array().cast("array<struct<other_block:bigint,block:bigint,is_other:boolean>>")))))
+        F.transform(every("other_blocks"), lambda other: place(other, own("blocks"), outside & (other == own("other_blocks")), True)),
+        F.transform(F.filter(every("blocks"), lambda whole: outside & (whole != own("blocks"))),
+                    lambda whole: place(own("other_blocks"), whole, F.lit(True), False)))))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("n_shingles")
-        node, root, n, is_other = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles", "is_other"))
+        node, root, n, is_other, is_whole = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles", "is_other", "is_whole"))
         bits = np.column_stack([table.column(name).to_numpy() for name in sketch]).view(np.uint64)
-        whole = np.flatnonzero(~is_other)
+        whole = np.flatnonzero(is_whole)
         sizes, left, right = n[whole], [], []
         for row in np.flatnonzero(is_other):
             first = np.searchsorted(sizes, -(-n[row] * percent // 100))
@@ -394,13 +398,14 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     apart = sum((F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in sketch), F.lit(0))
     shared_segments(documents, width, percent).write.parquet(f"{folder}/segments")
     segments = spark.read.parquet(f"{folder}/segments")
-    large = segments.where("b is null").select("key", F.col("a").alias("node"))
-    (segments.where("b is not null").groupBy("a", "b").agg(F.count("*").alias("n")).join(side("a"), "a").join(side("b"), "b")
-     .where(apart <= both - 2 * F.ceil(both * percent / (100 + percent))).select("a", "b", "n").write.parquet(f"{folder}/candidates"))
-    candidates = spark.read.parquet(f"{folder}/candidates")
-
-    used = nodes.select("node", "doc_id").join(candidates.select(F.explode(F.array("a", "b")).alias("node"))
-                                                 .union(large.select("node")).distinct(), "node")
+    large = segments.where("key is not null")
+    near = apart <= both - 2 * F.ceil(both * percent / (100 + percent))
+    (segments.groupBy("a", "b").agg(F.count("*").alias("n"), F.count("key").alias("n_large")).join(side("a"), "a").join(side("b"), "b")
+     .select("a", "b", "n", "n_large", near.alias("near")).where("near or n_large > 0").write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    candidates = pairs.where("near").select("a", "b", "n")
+
+    used = nodes.select("node", "doc_id").join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node")
     used.write.parquet(f"{folder}/used")
     used = spark.read.parquet(f"{folder}/used")
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
@@ -434,8 +439,14 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     verified(open_pairs, sets, percent).write.parquet(f"{folder}/more_links")
     roots = merged(roots, spark.read.parquet(f"{folder}/more_links"))
 
-    rooted = large.distinct().join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    across = pairs_across(rooted.join(nodes.drop("doc_id"), "node"), percent)
+    # A large group is in one part if its first node has the root of every other. Only the rest are looked at in full.
+    still_apart = (pairs.where("n_large > 0").join(named("a"), "a", "left").join(named("b"), "b", "left")
+                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
+    in_parts = large.join(still_apart, ["a", "b"], "left_semi").select("key").distinct()
+    members = large.join(in_parts, "key", "left_semi").select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
+    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted.join(nodes.drop("doc_id"), "node").write.parquet(f"{folder}/groups")
+    across = pairs_across(spark.read.parquet(f"{folder}/groups"), percent)
     verified(across, sets, percent).write.parquet(f"{folder}/last_links")
     roots = merged(roots, spark.read.parquet(f"{folder}/last_links"))
 
