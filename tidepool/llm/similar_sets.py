@@ -443,7 +443,8 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     still_apart = (pairs.where("n_large > 0").join(named("a"), "a", "left").join(named("b"), "b", "left")
                    .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     in_parts = large.join(still_apart, ["a", "b"], "left_semi").select("key").distinct()
-    members = large.join(in_parts, "key", "left_semi").select("key", F.explode(F.array("a", "b")).alias("node")).distinct()
+    members = large.join(in_parts, "key", "left_semi")
+    members = members.select("key", F.col("b").alias("node")).distinct().union(members.select("key", "a").distinct())
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted.join(nodes.drop("doc_id"), "node").write.parquet(f"{folder}/groups")
     across = pairs_across(spark.read.parquet(f"{folder}/groups"), percent)
