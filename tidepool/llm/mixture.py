@@ -39,7 +39,7 @@ def quality_weight(text: str) -> Column:
     Prose has hardly any signs but punctuation. Null and empty texts have 1.
     """
     signs = F.regexp_count(F.col(text), F.lit(r"[*#%$&|<>=~^_{}\[\]\\]"))
-    return F.coalesce(1 / (1 + 20 * signs / F.length(text)), F.lit(1.0))
+    return F.coalesce(1 / (1 + 20 * signs / F.greatest(F.length(text), F.lit(1))), F.lit(1.0))
 
 
 def exponential_key(doc_id: str, weight: str, seed: int) -> Column:
