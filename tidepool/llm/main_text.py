@@ -38,7 +38,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 HOLDERS = frozenset(("ul", "ol", "dl", "table", "select", "menu"))
 PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"""|<(?:svg|math)(?=[\s/>])(?:[^<>"']|"[^"<]*"|'[^'<]*')*(?<=/)>"""
+    r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|object|math)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*)>"""
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
