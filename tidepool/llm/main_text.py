@@ -43,7 +43,14 @@ PART = re.compile(
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*)>"""
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]+)))?""")
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether a tag's attributes hide its element: ``hidden`` itself, or a style that does not display it."""
+    return any(name.lower() == "hidden" or (name.lower() == "style" and bool(NOT_SHOWN.search("".join(value))))
+               for name, *value in ATTRIBUTE.findall(attributes))
 
 
 class Tree:
@@ -91,7 +98,7 @@ class Tree:
             self.parents.append(stack[-1][0])
             self.features.append([f"tag={tag}", *(f"name={name}" for name in dict.fromkeys(names))])
             self.texts.append(None)
-            stack.append((len(self.parents) - 1, tag, tag in UNSEEN or bool(HIDDEN.search(part["more"]))))
+            stack.append((len(self.parents) - 1, tag, tag in UNSEEN or is_hidden(part["more"])))
         finish()
 
     def _add_text(self, parent: tuple[int, str, bool], text: str, linked: float) -> None:
