@@ -43,6 +43,9 @@ MOST_PARTS = 8
 COUNTER_WORDS = 400_000
 """Distinct words a task holds before it hands its counts on."""
 
+PRIOR_COUNT = 0.01
+"""Expected count that a piece has before any word is seen, on average."""
+
 LONGEST_PIECE = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -159,13 +162,15 @@ class PieceLattice:
             recent = recent[-LONGEST_PIECE:]
         return recent[-1]
 
-    def expected_counts(self, words: list[bytes]) -> np.ndarray:
-        """How often each piece is expected in the segmentations of the words.
+    def expected_counts(self, words: list[bytes], shares: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the segmentations of the words, each counted by its share.
 
         Words over 512 bytes, which are data rather than language, add nothing.
         """
         counts = np.zeros(len(self.pieces))
-        for _, letters in self._groups([word for word in words if len(word) < 512]):
+        short = np.flatnonzero([len(word) < 512 for word in words])
+        for part, letters in self._groups([words[row] for row in short]):
+            weights = shares[short[part]]
             arcs, width = self._arcs(letters), letters.shape[1]
             alpha = self._forward(letters, arcs, self.log_p)
             beta = np.full((width + 1, len(letters)), -np.inf)
@@ -176,7 +181,7 @@ class PieceLattice:
                         rows, pieces = arcs[start, end]
                         path = beta[end, rows] + self.log_p[pieces]
                         beta[start, rows] = np.logaddexp(beta[start, rows], path)
-                        share = np.exp(alpha[start, rows] + path - alpha[width, rows])
+                        share = weights[rows] * np.exp(alpha[start, rows] + path - alpha[width, rows])
                         counts += np.bincount(pieces, weights=share, minlength=len(counts))
         return counts
 
@@ -212,22 +217,25 @@ def count_words(documents: DataFrame, parts: int) -> DataFrame:
 
 
 def fit_pieces(words: DataFrame, lattice: PieceLattice, part: int, rounds: int) -> PieceLattice:
-    """Fit the piece weights by expected counts to the words a part saw once.
+    """Fit the piece weights by expected counts to the distinct words a part saw.
 
-    Words not seen yet resemble those seen once more than they do common ones.
+    Words not seen yet resemble rare ones more than common ones, so a word seen
+    n times counts 1/n. The weights in ``lattice`` are the prior: they decide
+    where the words say little.
     """
+    prior = PRIOR_COUNT * len(lattice.pieces) * np.exp(lattice.log_p)
     for _ in range(rounds):
         def expect(batches, lattice=lattice):
             counts = np.zeros(len(lattice.pieces))
             for batch in batches:
-                counts += lattice.expected_counts(batch.column("word").to_pylist())
+                counts += lattice.expected_counts(batch.column("word").to_pylist(), 1 / batch.column("n").to_numpy())
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "n"])
 
-        sums = (words.where((F.col("seen")[part] == 1) & (F.col("word") != F.lit(END))).select("word")
+        sums = (words.where((F.col("seen")[part] > 0) & (F.col("word") != F.lit(END))).select("word", F.col("seen")[part].alias("n"))
                 .mapInArrow(expect, "piece long, n double")
                 .groupBy("piece").agg(F.sum("n").alias("n")).toArrow())
-        counts = np.full(len(lattice.pieces), 0.01)
+        counts = prior.copy()
         counts[sums.column("piece").to_numpy()] += sums.column("n").to_numpy()
         lattice = PieceLattice(dict(zip(lattice.pieces, np.log(counts), strict=True)))
     return lattice
