@@ -14,6 +14,7 @@ goes to the lattice of pieces.
 
 from __future__ import annotations
 
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator
@@ -46,7 +47,6 @@ COUNTER_WORDS = 400_000
 PRIOR_COUNT = 0.01
 """Expected count that a piece has before any word is seen, on average."""
 
-LONGEST_PIECE = 16
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -65,7 +65,7 @@ def read_pieces(path: str) -> dict[bytes, float]:
         if model.is_control(piece) or model.is_unknown(piece) or model.is_byte(piece):
             continue
         text = model.id_to_piece(piece).replace("▁", " ").encode()
-        if text == text.lower() and len(text) <= LONGEST_PIECE and text.strip() and b" " not in text[1:]:
+        if text == text.lower() and text.strip() and b" " not in text[1:]:
             scores[text] = model.get_score(piece)
     if not all(score == int(score) for score in scores.values()):
         weights = {text: float(score) for text, score in scores.items()}
@@ -82,6 +82,7 @@ class PieceLattice:
 
     def __init__(self, weights: dict[bytes, float]):
         self.pieces = list(weights)
+        self.longest = max(map(len, self.pieces))
         log_weights = np.array(list(weights.values()))
         self.log_p = log_weights - np.logaddexp.reduce(log_weights)
         hashes = np.array([self._hash(piece) for piece in self.pieces], dtype=np.uint64)
@@ -102,7 +103,7 @@ class PieceLattice:
         width, found = letters.shape[1], {}
         for start in range(width):
             value = np.zeros(len(letters), dtype=np.uint64)
-            for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
+            for end in range(start + 1, min(width, start + self.longest) + 1):
                 value = (value + letters[:, end - 1] + np.uint64(1)) * _BASE
                 rows = np.flatnonzero(self.maybe[value >> np.uint64(44)])
                 if len(rows):
@@ -128,7 +129,7 @@ class PieceLattice:
         alpha = np.full((letters.shape[1] + 1, len(letters)), -np.inf)
         alpha[0] = 0.0
         for end in range(1, letters.shape[1] + 1):
-            for start in range(max(0, end - LONGEST_PIECE), end):
+            for start in range(max(0, end - self.longest), end):
                 if (start, end) in arcs:
                     rows, pieces = arcs[start, end]
                     alpha[end, rows] = np.logaddexp(alpha[end, rows], alpha[start, rows] + log_p[pieces])
@@ -159,16 +160,36 @@ class PieceLattice:
                      if (piece := text[end - size:end]) in self.table]
             top = max(paths)
             recent.append(top + float(np.log(sum(np.exp(np.array(paths) - top)))))
-            recent = recent[-LONGEST_PIECE:]
+            recent = recent[-self.longest:]
         return recent[-1]
 
-    def expected_counts(self, words: list[bytes], shares: np.ndarray) -> np.ndarray:
-        """How often each piece is expected in the segmentations of the words, each counted by its share.
+    def _count_long_word(self, word: bytes, share: float, counts: np.ndarray) -> None:
+        """Add one long word's expected counts, without a matrix of its arcs."""
+        if not hasattr(self, "numbers"):
+            self.numbers = {piece: (number, log_p) for number, (piece, log_p) in enumerate(
+                zip(self.pieces, self.log_p.tolist(), strict=True))}
+        text, numbers = b" " + word, self.numbers
+        alpha, beta = [0.0], [0.0] * (len(text) + 1)
+        for end in range(1, len(text) + 1):
+            paths = [alpha[start] + numbers[piece][1] for start in range(max(0, end - self.longest), end)
+                     if (piece := text[start:end]) in numbers]
+            top = max(paths)
+            alpha.append(top + math.log(sum(math.exp(path - top) for path in paths)))
+        for start in range(len(text) - 1, -1, -1):
+            arcs = [(numbers[piece][0], beta[end] + numbers[piece][1])
+                    for end in range(start + 1, min(len(text), start + self.longest) + 1) if (piece := text[start:end]) in numbers]
+            top = max(path for _, path in arcs)
+            beta[start] = top + math.log(sum(math.exp(path - top) for _, path in arcs))
+            for number, path in arcs:
+                counts[number] += share * math.exp(alpha[start] + path - alpha[-1])
 
-        Words over 512 bytes, which are data rather than language, add nothing.
-        """
+    def expected_counts(self, words: list[bytes], shares: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the segmentations of the words, each counted by its share."""
         counts = np.zeros(len(self.pieces))
-        short = np.flatnonzero([len(word) < 512 for word in words])
+        is_short = np.array([len(word) < 512 for word in words], dtype=bool)
+        for row in np.flatnonzero(~is_short):
+            self._count_long_word(words[row], shares[row], counts)
+        short = np.flatnonzero(is_short)
         for part, letters in self._groups([words[row] for row in short]):
             weights = shares[short[part]]
             arcs, width = self._arcs(letters), letters.shape[1]
@@ -176,7 +197,7 @@ class PieceLattice:
             beta = np.full((width + 1, len(letters)), -np.inf)
             beta[width] = 0.0
             for start in range(width - 1, -1, -1):
-                for end in range(start + 1, min(width, start + LONGEST_PIECE) + 1):
+                for end in range(start + 1, min(width, start + self.longest) + 1):
                     if (start, end) in arcs:
                         rows, pieces = arcs[start, end]
                         path = beta[end, rows] + self.log_p[pieces]
