@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import lattice, main_text, mixture, personal_data, phrase_index, quality, secrets, similar_sets, toxicity
+from tidepool.llm import lattice, main_text, mixture, personal_data, phrase_index, prefix_trie, quality, secrets, similar_sets, toxicity
 from tidepool.sources.tables import read_table
 
 GOOD_ENOUGH = 0.4
@@ -112,3 +112,9 @@ def benchmark_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by 85 % common four-word shingles."""
     return similar_sets.group_similar(read_table(spark, source_dir, "documents"), width=4, percent=85)
+
+
+def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shared beginnings of all conversations, after families of five were made to begin alike."""
+    turns = prefix_trie.numbered_turns(read_table(spark, source_dir, "conversations"))
+    return prefix_trie.prefix_trie(*prefix_trie.graft_beginnings(turns))
