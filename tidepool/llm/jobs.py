@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import lattice, main_text, mixture, personal_data, phrase_index, prefix_trie, quality, secrets, similar_sets, toxicity
+from tidepool.llm import (lattice, main_text, mixture, personal_data, phrase_index, prefix_trie, quality, secrets, similar_sets,
+                          toxicity, url_filter, whitening)
 from tidepool.sources.tables import read_table
 
 GOOD_ENOUGH = 0.4
@@ -118,3 +119,20 @@ def conversation_prefixes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Shared beginnings of all conversations, after families of five were made to begin alike."""
     turns = prefix_trie.numbered_turns(read_table(spark, source_dir, "conversations"))
     return prefix_trie.prefix_trie(*prefix_trie.graft_beginnings(turns))
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether every page's address is allowed or blocked, by a rule or by the model."""
+    return url_filter.judge_urls(read_table(spark, source_dir, "pages").select("page_id", "url"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every usable embedding on its 16 strongest components, a row for each component."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    fitted = whitening.fit_whitening(embeddings)
+    if fitted is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.array(*(F.lit(float(value / fitted.trace)) for value in fitted.values))
+    found = whitening.whiten(embeddings, fitted).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return found.select("vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.count).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
