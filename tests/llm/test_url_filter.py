@@ -45,11 +45,11 @@ def test_odd_addresses(spark):
 
 
 def test_trees_tell_held_out_addresses(spark, data_dir):
-    """Addresses with a query are made the blocked ones; half of the hosts have no rule."""
+    """Addresses with a query are made the blocked ones, on hosts that look alike; one host has no rule."""
     pages = read_table(spark, f"{data_dir}/sf0.1", "pages").select("page_id", "url")
     query = F.col("url").contains("?")
-    known = pages.withColumn("url", F.concat(F.lit("x://"), F.when(query, "bad").otherwise("good"), F.lit(".test/"), "url"))
-    other = pages.withColumn("url", F.concat(F.lit("x://other.test/"), "url")).withColumn("page_id", -F.col("page_id") - 1)
-    found = url_filter.judge_urls(known.union(other), [("bad.test/", "block"), ("good.test/", "allow")])
+    known = pages.withColumn("url", F.concat(F.lit("x://"), F.when(query, "ab").otherwise("ba"), F.lit(".test/"), "url"))
+    other = pages.withColumn("url", F.concat(F.lit("x://cd.test/"), "url")).withColumn("page_id", -F.col("page_id") - 1)
+    found = url_filter.judge_urls(known.union(other), [("ab.test/", "block"), ("ba.test/", "allow")])
     truth = other.select("page_id", F.when(query, "block").otherwise("allow").alias("truth"))
     assert found.join(truth, "page_id").where("by_model").agg(F.avg((F.col("verdict") == F.col("truth")).cast("int"))).first()[0] > 0.9

@@ -85,10 +85,16 @@ def blocked_shares(judged: DataFrame) -> dict[str, dict[int, float]]:
     return shares
 
 
-def with_shares(pages: DataFrame, shares: dict[str, dict[int, float]]) -> DataFrame:
-    """Add the share of blocked addresses of each bucket; a bucket without any has that of all."""
-    for kind, known in shares.items():
+def with_shares(pages: DataFrame, shares: dict[str, dict[int, float]], hidden: bool = False) -> DataFrame:
+    """Add the share of blocked addresses of each bucket; a bucket without any has that of all.
+
+    ``hidden`` treats each kind of bucket as unknown for half of the addresses, so that trees
+    learn to judge hosts that no rule knows as well.
+    """
+    for bit, (kind, known) in enumerate(shares.items()):
         table = pages.sparkSession.createDataFrame(list(known.items()), f"{kind} long, {kind}_blocked double")
+        if hidden:
+            pages = pages.withColumn(kind, F.when(F.getbit(F.xxhash64("url_"), F.lit(bit)) == 1, F.col(kind)).otherwise(-1))
         pages = pages.join(F.broadcast(table), kind, "left").fillna(known[-1], [f"{kind}_blocked"])
     return pages
 
@@ -126,7 +132,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, key:
     chosen = with_features(judged.where(F.pmod(F.xxhash64("url_"), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
     shares = blocked_shares(chosen)
     gather = VectorAssembler(inputCols=list(FEATURES), outputCol="features_")
-    model = fit_trees(gather.transform(with_shares(chosen, shares)).select("features_", "blocked"))
+    model = fit_trees(gather.transform(with_shares(chosen, shares, hidden=True)).select("features_", "blocked"))
     scored = model.transform(gather.transform(with_shares(with_features(pages), shares)))
     guess = F.when(F.col("blocked_") == 1, "block").otherwise("allow")
     return scored.select(*found, F.coalesce("verdict_", guess).alias("verdict"), F.col("verdict_").isNull().alias("by_model"))
