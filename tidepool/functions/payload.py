@@ -54,12 +54,27 @@ NUMBER_PARTS = r"(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?"
 FIRST_OBJECT = r'^\s*\{(?:[^"}]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
 
+def key_text(name: str, any_case: bool = False) -> str:
+    """A pattern for a key as JSON may write it: each character plain or as ``\\u00xx``."""
+    def written(char: str) -> str:
+        digits = "".join(f"[{digit}{digit.upper()}]" if digit.isalpha() else digit for digit in f"{ord(char):02x}")
+        return char + r"|\\u00" + digits
+
+    return "".join(f"(?:{'|'.join(written(char) for char in ({char, char.upper()} if any_case else {char}))})" for char in name)
+
+
+def last_number(text: Column, name: str, any_case: bool = False) -> Column:
+    """The text of the number under the last key ``name`` of a flat object, empty without one."""
+    return F.regexp_extract(F.regexp_extract(text, FIRST_OBJECT, 0),
+                            '(?s).*"' + key_text(name, any_case) + r'"\s*:\s*(' + NUMBER_TEXT + ")", 1)
+
+
 def _field_type(json: Column, field: str) -> Column:
     """The variant type name of ``field`` (BIGINT, STRING, ...), NULL if absent."""
     return F.schema_of_variant(F.try_variant_get(json, "$." + field, "variant"))
 
 
-def _counter(json: Column, kind: Column, text: Column, field: str) -> Column:
+def _counter(json: Column, kind: Column, exact: Column, field: str) -> Column:
     """A counter as a signed 64-bit integer; NULL when it does not decode."""
     path = "$." + field
     as_text = F.try_variant_get(json, path, "string")
@@ -67,8 +82,7 @@ def _counter(json: Column, kind: Column, text: Column, field: str) -> Column:
             .when(kind == "STRING",
                   F.when(as_text.rlike(INTEGER_TEXT), as_text.try_cast("bigint")))
             # The variant keeps such numbers as doubles, which lose digits.
-            .when(kind == "DOUBLE", exact_integer(F.regexp_extract(
-                F.regexp_extract(text, FIRST_OBJECT, 0), r'(?s).*"' + field + r'"\s*:\s*(' + NUMBER_TEXT + ")", 1)))
+            .when(kind == "DOUBLE", exact)
             .otherwise(F.try_variant_get(json, path, "bigint")))
 
 
@@ -113,8 +127,12 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
     df = df.withColumn("_shape", F.schema_of_variant(F.col("_json")))
     json, shape = F.col("_json"), F.col("_shape")
     df = df.withColumns({"_kind_" + name: _field_type(json, name) for name in COUNTER_FIELDS})
-    df = df.withColumns({"_raw_" + name: _counter(json, F.col("_kind_" + name), F.col("_text"), name)
-                         for name in COUNTER_FIELDS}
+    # Few payloads have exponents; one lambda for all counters keeps the generated code small.
+    doubles = [F.col("_kind_" + name) == "DOUBLE" for name in COUNTER_FIELDS]
+    numbers = F.array(*(F.when(is_double, last_number(F.col("_text"), name)) for is_double, name in zip(doubles, COUNTER_FIELDS, strict=True)))
+    df = df.withColumn("_exact", F.when(doubles[0] | doubles[1] | doubles[2], F.transform(numbers, exact_integer)))
+    df = df.withColumns({"_raw_" + name: _counter(json, F.col("_kind_" + name), F.col("_exact").getItem(i), name)
+                         for i, name in enumerate(COUNTER_FIELDS)}
                         | {"_shape_ok": F.coalesce(shape.rlike(OBJECT_SHAPE), F.lit(False)),
                            "_date_raw": F.try_variant_get(json, "$." + DATE_FIELD, "string")})
     numbers_ok = F.lit(True)
@@ -141,7 +159,7 @@ def decode_payload(df: DataFrame, value: str = "msg_value") -> DataFrame:
                         .when(d, F.col("_raw_" + name))
            for i, name in enumerate(COUNTER_FIELDS)})
     df = df.withColumn("_day", strict_date(F.col("_event_date")))
-    return df.drop("_text", "_fast", "_parts", "_utf8", "_json", "_shape", "_shape_ok", "_date_raw",
+    return df.drop("_text", "_fast", "_parts", "_utf8", "_json", "_shape", "_shape_ok", "_date_raw", "_exact",
                    *["_raw_" + name for name in COUNTER_FIELDS],
                    *["_kind_" + name for name in COUNTER_FIELDS])
 

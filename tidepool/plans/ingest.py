@@ -178,7 +178,13 @@ def narrow_classified(messages: DataFrame, excluded_ids: Iterable[int]) -> DataF
 def load(messages: DataFrame, table_path: str, quarantine_path: str,
          shape: Callable[[DataFrame], DataFrame] = lambda rows: rows.select(*schemas.STORED_COLUMNS),
          once: bool = False, excluded_ids: Iterable[int] = EXCLUDED) -> None:
-    """Classify messages, store the shaped accepted rows, quarantine the rest.
+    """Classify messages, store the shaped accepted rows, quarantine the rest."""
+    store(narrow_classified(messages, excluded_ids), table_path, quarantine_path, shape, once)
+
+
+def store(classified: DataFrame, table_path: str, quarantine_path: str,
+          shape: Callable[[DataFrame], DataFrame], once: bool = False) -> None:
+    """Store the shaped accepted rows of classified messages, quarantine the rejected ones.
 
     ``shape`` turns accepted rows (stored columns plus the delivery identity)
     into the table's rows. The classified rows are decoded once and kept
@@ -186,7 +192,7 @@ def load(messages: DataFrame, table_path: str, quarantine_path: str,
     blocks are recomputed from the source. ``once`` keeps each delivery a
     single time. Both outputs are overwritten, so a rerun replaces them.
     """
-    classified = narrow_classified(messages, excluded_ids).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         rows = validate.accepted(classified, with_delivery=True)
         if once:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool import schemas
@@ -31,6 +33,27 @@ def write_table(df: DataFrame, path: str, partition_by: str = "event_date",
        .parquet(path))
 
 
+def replace_days(rows: DataFrame, path: str, first_day: dt.date, last_day: dt.date,
+                 sort_by: Sequence[str] = ("event_date", "content_id")) -> None:
+    """Put ``rows`` in place of the days from ``first_day`` to ``last_day`` of the table at ``path``.
+
+    ``rows`` must not be read from that table, and lie within the period. Files of other days
+    are not touched. Days with rows are replaced by one dynamic overwrite; that leaves
+    a day without rows as it was, so each such day that the table still has is
+    overwritten with nothing. Every step gives the same result when repeated, so a run
+    that was stopped is mended by running it again.
+    """
+    spark = rows.sparkSession
+    stored = spark.read.schema(schemas.STORED).parquet(path).where(F.col("event_date").between(first_day, last_day))
+    before = {row.event_date for row in stored.select("event_date").distinct().collect()}
+    (rows.hint("rebalance", "event_date").sortWithinPartitions(*sort_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(path))
+    kept = {row.event_date for row in rows.select("event_date").distinct().collect()}
+    nothing = spark.createDataFrame([], T.StructType([field for field in rows.schema.fields if field.name != "event_date"]))
+    for day in sorted(before - kept):
+        nothing.write.mode("overwrite").parquet(f"{path}/event_date={day}")
+
+
 def read_stored(spark: SparkSession, path: str,
                 schema: T.StructType = schemas.STORED) -> DataFrame:
     """Read back a table written by :func:`write_table`, columns in order."""
