@@ -9,7 +9,10 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tidepool.operators import fraud
+from tidepool.operators.fraud_sweep import count_alerts
+from tidepool.plans import fraud as plans_fraud
 from tidepool.schemas import TRANSACTIONS
+from tidepool.sources.tables import read_table
 
 from tests import brute
 
@@ -94,3 +97,25 @@ def test_whole_table_against_pair_search(spark, data_dir, params):
     assert len(got) == len(set(got))
     assert set(got) == want
     assert not any(math.isnan(r["amount"]) for r in rows if r["seq"] in want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_threshold_sweep_equals_single_runs(spark, data_dir, folder):
+    source = f"{data_dir}/{folder}"
+    rows = [r.asDict() for r in read_table(spark, source, "account_transactions").collect()]
+    account = {r["seq"]: r["account_id"] for r in rows}
+    found = plans_fraud.backtest_fraud_thresholds(spark, source).collect()
+    assert len({(r.small, r.large, r.within_ms) for r in found}) == len(found) == 27
+    for r in found:
+        flagged = brute.small_then_large(rows, r.small, r.large, r.within_ms)
+        assert (r.alerts, r.accounts) == (len(flagged), len({account[seq] for seq in flagged}))
+
+
+def test_threshold_sweep_of_odd_rows(spark):
+    # Made-up transactions: equal times, thresholds that overlap, NaN, infinity, and times before 1970.
+    rows = [dict(seq=seq, account_id=seq % 3, amount=amount, timestamp_ms=time) for seq, (amount, time) in enumerate(
+        (amount, time) for time in (-70, -60, -10, 0, 0, 9, 10, 11, 60) for amount in (0.5, 5.0, 50.0, float("nan"), float("inf"), -3.0))]
+    frame = spark.createDataFrame([tuple(r.values()) for r in rows], "seq long, account_id long, amount double, timestamp_ms long")
+    for r in count_alerts(frame, [0.5, 50.0], [5.0, 50.0], [0, 10, 60]).collect():
+        assert r.alerts == len(brute.small_then_large(rows, r.small, r.large, r.within_ms))
+    assert {(r.alerts, r.accounts) for r in count_alerts(frame.limit(0), [1.0], [2.0, 3.0], [5]).collect()} == {(0, 0)}

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import email
 import io
 import json
 import os
-import urllib.error
-import urllib.parse
+import urllib.request
+import urllib.response
 from collections import Counter
 
 import pytest
@@ -48,31 +49,35 @@ def test_http_empty_input_sends_nothing(spark, scratch_dir):
     assert not os.path.exists(f"{scratch_dir}/server/bodies")
 
 
-class _FakeResponse(io.BytesIO):
-    def __init__(self, status, body=b""):
-        super().__init__(body)
-        self.status = status
+class Server(urllib.request.HTTPHandler):
+    """Answers every request in place of a server, and keeps it."""
 
-    def __enter__(self):
-        return self
+    handler_order = 100
 
-    def __exit__(self, *exc):
-        return False
+    def __init__(self, status: int, body: bytes = b"", headers: str = ""):
+        super().__init__()
+        self.status, self.body, self.headers, self.seen = status, body, headers, []
 
+    def http_open(self, request):
+        self.seen.append(request)
+        # A redirect's target would answer 200.
+        status = self.status if request.get_method() == "POST" else 200
+        answer = urllib.response.addinfourl(io.BytesIO(self.body), email.message_from_string(self.headers), request.full_url, status)
+        answer.msg = "answer"
+        return answer
 
-def test_http_post_request_shape_and_errors(monkeypatch):
-    seen = []
 
-    def fake_urlopen(request, timeout):
-        seen.append(request)
-        return _FakeResponse(200)
-
-    monkeypatch.setattr(http.urllib.request, "urlopen", fake_urlopen)
+def sender_to(server: Server) -> http._Sender:
     # Made-up credentials for the test.
-    sender = http._Sender({"url": "http://db.example:8123/", "table": "test_db.user_tbl",
-                           "user": "u", "password": "p"})
-    sender.post(["2024-06-01\t123456\t100\t5"])
-    req = seen[0]
+    sender = http._Sender({"url": "http://db.example:8123/", "table": "test_db.user_tbl", "user": "u", "password": "p"})
+    sender.opener.add_handler(server)
+    return sender
+
+
+def test_http_post_request_shape():
+    server = Server(200)
+    sender_to(server).post(["2024-06-01\t123456\t100\t5"])
+    req, = server.seen
     assert req.full_url == "http://db.example:8123/?query=INSERT+INTO+test_db.user_tbl+FORMAT+TSV"
     assert req.data == b"2024-06-01\t123456\t100\t5\n"
     assert req.get_method() == "POST"
@@ -80,15 +85,45 @@ def test_http_post_request_shape_and_errors(monkeypatch):
     assert req.headers["Content-length"] == str(len(req.data))
     assert req.headers["Authorization"].startswith("Basic ")
 
-    def failing(request, timeout):
-        raise urllib.error.HTTPError(request.full_url, 500, "err", {}, io.BytesIO(b"table missing"))
 
-    monkeypatch.setattr(http.urllib.request, "urlopen", failing)
-    with pytest.raises(RuntimeError, match="HTTP 500: table missing"):
-        sender.post(["x"])
-    monkeypatch.setattr(http.urllib.request, "urlopen", lambda r, timeout: _FakeResponse(204))
-    with pytest.raises(RuntimeError, match="HTTP 204"):
-        sender.post(["x"])
+@pytest.mark.parametrize("status", [204, 301, 302, 303, 307, 308, 400, 500])
+def test_http_any_other_status_fails(status):
+    server = Server(status, b"table missing", "Location: http://db.example:8123/elsewhere\n\n")
+    with pytest.raises(RuntimeError, match=f"HTTP {status}: table missing"):
+        sender_to(server).post(["x"])
+    assert len(server.seen) == 1
+
+
+def test_http_one_writer_per_content(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        source = f"{data_dir}/{folder}"
+        sent = deliver.ingest_events_http_by_content(spark, source).collect()
+        once = ingest.ingest_events_once(spark, source)
+        assert Counter(row.line for row in sent) == Counter(row.line for row in deliver.insert_lines(once).collect())
+        writers = {}
+        for row in sent:
+            writers.setdefault(row.line.split("\t")[1], set()).add(row.writer)
+        assert all(len(found) == 1 for found in writers.values())
+        assert len(set.union(*writers.values())) > 1
+        positions = {}
+        for row in sent:
+            positions.setdefault(row.writer, []).append(row.position)
+        assert all(sorted(found) == list(range(1, len(found) + 1)) for found in positions.values())
+
+
+def test_http_by_content_keeps_the_order_of_offsets(spark, scratch_dir):
+    # Made-up messages whose views tell their offset; small requests, so that a writer sends many.
+    messages = spark.range(3000).select(
+        F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("kafka_partition"), F.col("id").alias("kafka_offset"),
+        F.timestamp_seconds("id").alias("kafka_ts"), F.lit(None).cast("binary").alias("msg_key"),
+        F.format_string('{"event_date":"2025-03-01","content_id":%d,"view_cnt":%d,"gift_cnt":%d}', F.col("id") % 7, "id", F.col("id") % 2)
+        .cast("binary").alias("msg_value")).repartition(5)
+    deliver.deliver_http_by_content(messages, f"file:{scratch_dir}/server", "t", f"{scratch_dir}/quarantine", batch_size=50)
+    found = {}
+    for row in http.sent_lines(spark, f"{scratch_dir}/server", 50).orderBy("writer", "position").collect():
+        _, content, offset, part = row.line.split("\t")
+        found.setdefault((content, part), []).append(int(offset))
+    assert len(found) == 14 and all(offsets == sorted(offsets) for offsets in found.values())
 
 
 def test_http_sample_line(spark):

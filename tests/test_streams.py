@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,11 +14,17 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.plans import fraud as batch_fraud
 from tidepool.plans import ingest as batch_ingest
+from tidepool.plans import streams
+from tidepool.sinks.table import read_stored
+from tidepool.sources import offsets
 from tidepool.sources.streams import read_table_stream
+from tidepool.sources.tables import read_table
 from tidepool.streaming import dedup as sdedup
+from tidepool.streaming import deliveries
 from tidepool.streaming import fraud as sfraud
 from tidepool.streaming import ingest as singest
 from tidepool.streaming.runner import run_to_end
+from tidepool.streaming.snapshots import recorded, take_snapshot
 
 from tests import brute
 
@@ -355,3 +363,70 @@ def test_drop_replays_stream_state_is_bounded_by_the_watermark(spark, scratch_di
                   if p["stateOperators"] and p["numInputRows"] > 0]
     assert len(state_rows) == 5 and max(state_rows) <= 200
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 500
+
+
+def test_seen_offsets_are_ranges():
+    ranges = np.zeros((0, 2), dtype=np.int64)
+    seen = set()
+    for found in ([5, 3, 4], [9], [0, 8, 7], [6], [1, 20], [2, -4]):
+        assert not deliveries.is_seen(ranges, np.array(found)).any()
+        ranges = deliveries.with_offsets(ranges, np.array(found))
+        seen |= set(found)
+        assert deliveries.is_seen(ranges, np.arange(-6, 25)).tolist() == [one in seen for one in range(-6, 25)]
+    assert ranges.tolist() == [[-4, -3], [0, 10], [20, 21]]
+
+
+def test_takes_over_where_the_group_stopped(spark, data_dir, scratch_dir):
+    """Restarted half-way, with newer commits since, and with a topic that isn't taken over."""
+    source, topic, group = f"{data_dir}/odd", "content-activity", "activity-audit"
+    messages = read_table(spark, source, "event_messages")
+    other = messages.withColumn("topic", F.lit("other-topic"))
+    commits = read_table(spark, source, "consumer_offsets")
+    positions = offsets.starting_positions(commits, offsets.end_offsets(messages.union(other)), group, topic)
+    started = {row.kafka_partition: row.start for row in positions.collect()}
+    assert json.loads(offsets.positions_json(positions, topic)) == {topic: {str(part): start for part, start in started.items()}}
+    committed = {row.kafka_partition for row in offsets.offsets_in_force(commits, group, topic).collect()}
+    ends = {row.kafka_partition: row.end_offset for row in offsets.end_offsets(messages.where(F.col("topic") == topic)).collect()}
+    assert set(started) == set(ends) | committed and all(started[part] == ends[part] for part in set(ends) - committed)
+    incoming, out = f"{scratch_dir}/incoming", f"{scratch_dir}/out"
+    for step, part in enumerate(messages.union(other).randomSplit([0.5, 0.5], 1)):
+        part.union(part.limit(50)).write.mode("append").parquet(incoming)
+        # The second start names other positions, as after later commits; they must not count.
+        now = positions if not step else positions.withColumn("start", F.lit(0).cast("long"))
+        query = singest.start_take_over(read_table_stream(spark, incoming, schemas.MESSAGES), now, topic, f"{out}/table",
+                                        f"{out}/quarantine", f"{out}/checkpoint", available_now=True)
+        query.awaitTermination()
+    starts = F.create_map(*(F.lit(one) for pair in started.items() for one in pair))
+    wanted = messages.where((F.col("topic") == topic) & (F.col("kafka_offset") >= starts[F.col("kafka_partition")]))
+    wanted = batch_ingest.validate.accepted_once(batch_ingest.validate.classify(wanted)).select(*schemas.STORED_COLUMNS)
+    assert rows(singest.read_appended(spark, f"{out}/table")) == rows(wanted)
+
+
+def test_snapshots_take_up_new_messages(spark, data_dir, scratch_dir):
+    messages = read_table(spark, f"{data_dir}/sf0.01", "event_messages")
+    incoming, out = f"{scratch_dir}/incoming", f"{scratch_dir}/out"
+    assert not recorded(spark, f"{out}/log")
+    taken = []
+    for part in messages.randomSplit([0.4, 0.3, 0.3], 1):
+        part.write.mode("append").parquet(incoming)
+        stream = read_table_stream(spark, incoming, schemas.MESSAGES, max_files_per_trigger=1)
+        singest.start_ingest(stream, f"{out}/table", f"{out}/quarantine", f"{out}/checkpoint", mode="latest",
+                             log=f"{out}/log", available_now=True).awaitTermination()
+        taken.append(take_snapshot(spark, f"{out}/table", f"{out}/log", f"{out}/snapshots"))
+        seen = spark.read.schema(schemas.MESSAGES).parquet(incoming)
+        newest = batch_ingest.newest_counters(batch_ingest.validate.accepted(batch_ingest.validate.classify(seen), with_delivery=True))
+        assert keyed(read_stored(spark, taken[-1])) == keyed(newest)
+    assert len(set(taken)) == 3
+    assert take_snapshot(spark, f"{out}/table", f"{out}/log", f"{out}/snapshots") == taken[-1]
+
+
+@pytest.mark.parametrize("job,batch", [(streams.take_over_ingest, None), (streams.ingest_latest_snapshot, batch_ingest.ingest_latest)])
+def test_whole_table_jobs(spark, data_dir, job, batch):
+    for folder in ("sf0.01", "odd"):
+        source = f"{data_dir}/{folder}"
+        if batch:
+            wanted = batch(spark, source)
+        else:
+            resumed = batch_ingest.resume_from_committed_offsets(spark, source).where("topic = 'content-activity'")
+            wanted = batch_ingest.validate.accepted_once(batch_ingest.validate.classify(resumed)).select(*schemas.STORED_COLUMNS)
+        assert rows(job(spark, source)) == rows(wanted)

@@ -31,3 +31,14 @@ def partition_by_key(df: DataFrame, keys: list[str], order: list[str] | None = N
     """
     cols = list(keys) + list(order or [])
     return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
+def one_writer_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """Route all rows of a key to one task, in ``order`` there; keys are spread by hash.
+
+    For destinations that need each key's rows in order from a single writer. One task
+    then handles a hot key alone, so rows should be narrow. The number of tasks is that
+    of the session's shuffle partitions; adaptive execution does not merge or split them.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(tasks, *keys).sortWithinPartitions(*order)

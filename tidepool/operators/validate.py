@@ -26,8 +26,9 @@ from tidepool.session import apply_required_conf
 DEFAULT_EXCLUDED = (1234,)
 
 
-def classify(messages: DataFrame, excluded_ids: Iterable[int] = DEFAULT_EXCLUDED) -> DataFrame:
-    """Messages with their verdict, reason and typed fields.
+def classify(messages: DataFrame, excluded_ids: Iterable[int] = DEFAULT_EXCLUDED,
+             keep: Iterable[str] = ()) -> DataFrame:
+    """Messages with their verdict, reason and typed fields, and the columns to ``keep``.
 
     Output columns: the delivery identity (topic, kafka_partition,
     kafka_offset, kafka_ts), msg_value, verdict, reason, event_date_text
@@ -47,6 +48,7 @@ def classify(messages: DataFrame, excluded_ids: Iterable[int] = DEFAULT_EXCLUDED
         F.col("_content_id").alias("content_id"),
         F.col("_view_cnt").alias("view_cnt"),
         F.col("_gift_cnt").alias("gift_cnt"),
+        *keep,
     )
 
 

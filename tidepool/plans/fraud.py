@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import ALERT_PREFIX
 from tidepool.operators import fraud
+from tidepool.operators.fraud_sweep import count_alerts
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_lines, write_lines
 from tidepool.sources.tables import read_table
@@ -78,3 +81,10 @@ def fraud_alerts(spark: SparkSession, source_dir: str, output_dir: str | None =
     alerts = fraud.format_alerts(flagged.select(F.col("account_id").alias("id")))
     write_alert_lines(alerts, f"{out}/alerts")
     return read_alert_lines(spark, f"{out}/alerts")
+
+
+def backtest_fraud_thresholds(spark: SparkSession, source_dir: str, small: Sequence[float] = (0.5, 1.0, 5.0),
+                              large: Sequence[float] = (100.0, 500.0, 1000.0),
+                              within_ms: Sequence[int] = (10_000, 60_000, 600_000)) -> DataFrame:
+    """Alerts and accounts that each setting of the fraud rule would have raised."""
+    return count_alerts(read_table(spark, source_dir, "account_transactions"), small, large, within_ms)

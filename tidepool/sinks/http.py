@@ -4,13 +4,14 @@ A Python data source (``format("tsv_http_insert")``) whose tasks each
 receive their lines as Arrow batches and POST them in batches as
 ``INSERT INTO <table> FORMAT TSV``: the statement URL-encoded in the
 ``query`` parameter, the body unchunked UTF-8 ``text/plain`` made of whole
-newline-terminated lines. Any status other than 200 fails the task (and, after
-Spark's task retries, the job). An empty partition sends nothing.
+newline-terminated lines. Any status other than 200, redirects included, fails the
+task (and, after Spark's task retries, the job). An empty partition sends nothing.
 
 Options: ``url`` (server address), ``table``, ``user``, ``password``,
 ``batch_size`` (lines per request, default 5000), ``timeout`` (seconds).
 A ``file:`` url stands in for the server: each request is written to that
-folder instead (request line and body), for dry runs and tests.
+folder instead (request line and body), for dry runs and tests. Its file names start
+with the number of the writing task and that of its request, see :func:`sent_lines`.
 
 Delivery is at least once: a retried task or replayed micro-batch sends its
 lines again.
@@ -27,8 +28,9 @@ import urllib.request
 import uuid
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter,
                                     DataSourceStreamArrowWriter, WriterCommitMessage)
 
@@ -52,6 +54,13 @@ def request_body(lines: list[str]) -> bytes:
     return "".join(line + "\n" for line in lines).encode("utf-8")
 
 
+class StayPut(urllib.request.HTTPRedirectHandler):
+    """Follows no redirect: the new request would be a GET without the lines."""
+
+    def redirect_request(self, *args):
+        return None
+
+
 class _Sender:
     def __init__(self, options: dict[str, str]):
         self.base = options["url"]
@@ -60,6 +69,8 @@ class _Sender:
         self.password = options.get("password")
         self.batch_size = int(options.get("batch_size", DEFAULT_BATCH))
         self.timeout = float(options.get("timeout", 60))
+        self.opener = urllib.request.build_opener(StayPut)
+        self.requests = 0
 
     def post(self, lines: list[str]) -> None:
         url = insert_url(self.base, self.table)
@@ -73,7 +84,7 @@ class _Sender:
             headers["Authorization"] = "Basic " + token
         request = urllib.request.Request(url, data=body, headers=headers, method="POST")
         try:
-            with urllib.request.urlopen(request, timeout=self.timeout) as response:
+            with self.opener.open(request, timeout=self.timeout) as response:
                 status, detail = response.status, response.read()
         except urllib.error.HTTPError as err:
             status, detail = err.code, err.read()
@@ -83,7 +94,9 @@ class _Sender:
 
     def _capture(self, url: str, body: bytes) -> None:
         folder, _, query = url.removeprefix("file:").partition("?")
-        name = uuid.uuid4().hex
+        task = TaskContext.get()
+        name = f"{task.partitionId() if task else 0}-{self.requests}-{uuid.uuid4().hex}"
+        self.requests += 1
         os.makedirs(os.path.join(folder, "bodies"), exist_ok=True)
         os.makedirs(os.path.join(folder, "requests"), exist_ok=True)
         with open(os.path.join(folder, "bodies", name + ".tsv"), "wb") as f:
@@ -165,3 +178,16 @@ def write_http(lines: DataFrame, url: str, table: str, user: str | None = None,
         options["user"] = user
         options["password"] = password or ""
     lines.select("line").write.format(FORMAT).options(**options).mode("append").save()
+
+
+def sent_lines(spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH) -> DataFrame:
+    """Lines that a ``file:`` url at ``folder`` received: writer, position and line.
+
+    ``writer`` is the number of the sending task and ``position`` counts its lines from 1 in
+    the order sent. ``batch_size`` is that of the delivery.
+    """
+    sent = F.split(F.element_at(F.split("_metadata.file_path", "/"), -1), "-")
+    bodies = spark.read.text(f"{folder}/bodies", wholetext=True).select(
+        sent[0].cast("long").alias("writer"), sent[1].cast("long").alias("request"), F.rtrim("value", F.lit("\n")).alias("value"))
+    return bodies.select("writer", "request", F.posexplode(F.split("value", "\n")).alias("place", "line")).select(
+        "writer", (F.col("request") * batch_size + F.col("place") + 1).alias("position"), "line")
