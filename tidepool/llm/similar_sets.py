@@ -33,8 +33,8 @@ BATCH_CHARACTERS = 4_000_000
 FEW = 40
 """Nodes of a segment that are all paired with each other."""
 
-BLOCK = 4096
-"""Nodes of a large group that one task compares with as many others."""
+BLOCK = 4_000_000
+"""Shingles of a large group that one task compares with as many others."""
 
 SKETCH = 8
 """64-bit words of a set's parity sketch."""
@@ -258,48 +258,67 @@ def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame
             .repartition("key").sortWithinPartitions("key", "node").mapInArrow(link, "a long, b long, key long"))
 
 
-def pairs_across(groups: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
-    """Pairs of nodes in a group (key) with different roots that their sketches let pass.
+def joining_links(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, bits: np.ndarray,
+                  rows: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links of ``rows`` with all nodes that join different parts (roots); at most one for each part less one.
 
-    ``groups`` has key, node, root, n_shingles and the sketch. Nodes outside a
-    group's main part, the root with most nodes, are each compared with the whole
-    group. Both sides are dealt in blocks, so a task holds about two blocks
-    however large the group is.
+    ``shingles`` has the sets one after the other. Nodes are ordered by set size.
+    """
+    names = np.unique(shingles, return_inverse=True)[1]
+    ends = np.cumsum(sizes)
+    starts, marked, part, links = ends - sizes, np.zeros(len(shingles), dtype=bool), np.unique(roots, return_inverse=True)[1], []
+    for row in rows.tolist():
+        size = sizes[row]
+        first, last = np.searchsorted(sizes, -(-size * percent // 100)), np.searchsorted(sizes, size * 100 // percent, side="right")
+        both = sizes[first:last] + size
+        apart = np.bitwise_count(bits[first:last] ^ bits[row]).sum(axis=1)
+        near = np.flatnonzero((part[first:last] != part[row]) & (apart <= both - 2 * -(-both * percent // (100 + percent))))
+        if not len(near):
+            continue
+        own = names[starts[row]:ends[row]]
+        marked[own] = True
+        common = np.add.reduceat(marked[names[starts[first]:ends[last - 1]]], starts[first:last] - starts[first], dtype=np.int64)[near]
+        marked[own] = False
+        for other in (near + first)[100 * common >= percent * (both[near] - common)].tolist():
+            if part[other] != part[row]:
+                part[part == part[other]] = part[row]
+                links.append((nodes[row], nodes[other]))
+    return links
+
+
+def links_across(groups: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join the parts of groups (key), found by comparing the parts in full.
+
+    ``groups`` has key, node, root, n_shingles and the sketch; ``sets`` has node and shingles. Nodes
+    outside a group's main part, the root with most nodes, are each compared with the whole
+    group. Both sides are dealt in blocks of about ``block`` shingles, so a task holds two blocks
+    however large the group is, and returns fewer links than it has nodes.
     """
     sketch = [f"sketch_{k}" for k in range(SKETCH)]
-    parts = groups.groupBy("key", "root").agg(F.count("*").alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).where("main.n < n").select(
-        "key", F.col("main.root").alias("main"), F.ceil(F.col("n") / block).alias("blocks"),
-        F.ceil((F.col("n") - F.col("main.n")) / block).alias("other_blocks"))
+    parts = groups.groupBy("key", "root").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size")).groupBy("key").agg(
+        F.max(F.struct("n", "root", "size")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size")).where("main.n < n").select(
+        "key", F.col("main.root").alias("main"), F.ceil(F.col("size") / block).alias("blocks"),
+        F.ceil((F.col("size") - F.col("main.size")) / block).alias("other_blocks"))
     own = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks))
     every = lambda blocks: F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
-    place = lambda other, whole, is_other, is_whole: F.struct(
-        other.alias("other_block"), whole.alias("block"), is_other.alias("is_other"), F.lit(is_whole).alias("is_whole"))
+    place = lambda other, whole, is_other: F.struct(other.alias("other_block"), whole.alias("block"), is_other.alias("is_other"))
     outside = F.col("root") != F.col("main")
     # A node outside the main part is on both sides; where its two blocks meet it takes one row.
     dealt = groups.join(parts, "key").select("key", "node", "root", "n_shingles", *sketch, F.inline(F.concat(
-        F.transform(every("other_blocks"), lambda other: place(other, own("blocks"), outside & (other == own("other_blocks")), True)),
+        F.transform(every("other_blocks"), lambda other: place(other, own("blocks"), outside & (other == own("other_blocks")))),
         F.transform(F.filter(every("blocks"), lambda whole: outside & (whole != own("blocks"))),
-                    lambda whole: place(own("other_blocks"), whole, F.lit(True), False)))))
+                    lambda whole: place(own("other_blocks"), whole, F.lit(True))))))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("n_shingles")
-        node, root, n, is_other, is_whole = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles", "is_other", "is_whole"))
+        node, root, n, is_other = (table.column(name).to_numpy() for name in ("node", "root", "n_shingles", "is_other"))
         bits = np.column_stack([table.column(name).to_numpy() for name in sketch]).view(np.uint64)
-        whole = np.flatnonzero(is_whole)
-        sizes, left, right = n[whole], [], []
-        for row in np.flatnonzero(is_other):
-            first = np.searchsorted(sizes, -(-n[row] * percent // 100))
-            near = whole[first:np.searchsorted(sizes, n[row] * 100 // percent, side="right")]
-            near = near[root[near] != root[row]]
-            both = n[near] + n[row]
-            apart = np.bitwise_count(bits[near] ^ bits[row]).sum(axis=1)
-            near = near[apart <= both - 2 * -(-both * percent // (100 + percent))]
-            left.append(np.minimum(node[near], node[row]))
-            right.append(np.maximum(node[near], node[row]))
-        return pa.table({"a": np.concatenate([*left, np.zeros(0, np.int64)]), "b": np.concatenate([*right, np.zeros(0, np.int64)])})
-
-    return dealt.groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long").distinct()
+        shingles = np.concatenate([np.frombuffer(one.as_buffer(), dtype=np.uint64) for one in table.column("shingles")])
+        links = joining_links(node, root, n, shingles, bits, np.flatnonzero(is_other), percent)
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return dealt.join(sets, "node").groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -437,7 +456,9 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     open_pairs = (candidates.join(first, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     verified(open_pairs, sets, percent).write.parquet(f"{folder}/more_links")
-    roots = merged(roots, spark.read.parquet(f"{folder}/more_links"))
+    merged(roots, spark.read.parquet(f"{folder}/more_links")).write.parquet(f"{folder}/more_roots")
+    roots = spark.read.parquet(f"{folder}/more_roots")
+    named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
 
     # A large group is in one part if its first node has the root of every other. Only the rest are looked at in full.
     still_apart = (pairs.where("n_large > 0").join(named("a"), "a", "left").join(named("b"), "b", "left")
@@ -447,9 +468,9 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     members = members.select("key", F.col("b").alias("node")).distinct().union(members.select("key", "a").distinct())
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted.join(nodes.drop("doc_id"), "node").write.parquet(f"{folder}/groups")
-    across = pairs_across(spark.read.parquet(f"{folder}/groups"), percent)
-    verified(across, sets, percent).write.parquet(f"{folder}/last_links")
-    roots = merged(roots, spark.read.parquet(f"{folder}/last_links"))
+    links_across(spark.read.parquet(f"{folder}/groups"), sets, percent).write.parquet(f"{folder}/last_links")
+    merged(roots, spark.read.parquet(f"{folder}/last_links")).write.parquet(f"{folder}/last_roots")
+    roots = spark.read.parquet(f"{folder}/last_roots")
 
     rooted = profiles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = rooted.where("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component_id"))
