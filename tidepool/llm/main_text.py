@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +42,7 @@ PART = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"""|<(?:svg|math)(?=[\s/>])(?:[^<>"']|"[^"<]*"|'[^'<]*')*(?<=/)>"""
     r"|<(?P<raw>script|style|template|noscript|svg|iframe|textarea|object|math)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<more>(?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*)>"""
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<more>(?:[^<>"']++|"[^"<]*+"|'[^'<]*+')*+(?=>)|[^<>]*+)>"""
     r"|<[!?/][^>]*>|(?P<text>[^<]+|<)", re.S | re.I)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^\s>]+)))?""")
@@ -59,11 +61,19 @@ class Tree:
     def __init__(self, page: str):
         self.parents, self.features, self.texts = [-1], [["root"]], [None]
         stack, run, linked, in_link = [(0, "", False)], [], 0, False
+        places, hidden = defaultdict(list), 0  # where each tag is open, and how many open elements are hidden
+
+        def end(depth):
+            nonlocal hidden
+            for _, tag, unseen in reversed(stack[depth:]):
+                places[tag].pop()
+                hidden -= unseen
+            del stack[depth:]
 
         def finish():
             nonlocal run, linked
             text = " ".join(html.unescape("".join(run)).split())
-            if text and not any(hidden for _, _, hidden in stack):
+            if text and not hidden:
                 self._add_text(stack[-1], text, linked / max(sum(map(len, run)), 1))
             run, linked = [], 0
 
@@ -82,15 +92,13 @@ class Tree:
             finish()
             in_link = False
             if part["end"]:
-                depth = next((n for n in range(len(stack) - 1, 0, -1) if stack[n][1] == tag), None)
-                if depth:
-                    del stack[depth:]
+                if places[tag]:
+                    end(places[tag][-1])
                 continue
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][1] == "p" or stack[depth][1] in CLOSES.get(tag, ()):
-                    del stack[depth:]
-                elif stack[depth][1] in HOLDERS:
-                    break
+            holder = max((places[name][-1] for name in HOLDERS if places[name]), default=0)
+            closed = [places[name][at] for name in ("p", *CLOSES.get(tag, ())) if (at := bisect_right(places[name], holder)) < len(places[name])]
+            if closed:
+                end(min(closed))
             if tag == "hr":
                 continue
             names = [word for name in NAMED.findall(part["more"]) for word in re.findall(r"[a-z]+", re.sub(
@@ -98,7 +106,9 @@ class Tree:
             self.parents.append(stack[-1][0])
             self.features.append([f"tag={tag}", *(f"name={name}" for name in dict.fromkeys(names))])
             self.texts.append(None)
+            places[tag].append(len(stack))
             stack.append((len(self.parents) - 1, tag, tag in UNSEEN or is_hidden(part["more"])))
+            hidden += stack[-1][2]
         finish()
 
     def _add_text(self, parent: tuple[int, str, bool], text: str, linked: float) -> None:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tidepool.llm.personal_examples import LABELLED
+from tidepool.llm.texts import Taken
 
 KINDS = ("email", "ip", "card", "phone")
 TAGS = ["O", *(f"{place}-{kind}" for kind in KINDS for place in "BI")]
@@ -261,6 +262,18 @@ def plausible(kind: str, text: str) -> bool:
     return 9 <= len(digits) <= 15
 
 
+def found_spans(texts: list[str], tagger: ChainTagger) -> tuple[list[list[tuple[str, int, int]]], list[list[tuple[str, int, int]]]]:
+    """Spans of each text: the well-formed ones, and these with the chain's that overlap none of them."""
+    exact, every = [[] for _ in texts], [[] for _ in texts]
+    rows = [row for row, text in enumerate(texts) if EVIDENCE.search(text)]
+    for row, marked in zip(rows, tagged_spans([texts[row] for row in rows], tagger), strict=True):
+        exact[row] = [(kind, *span) for kind, spans in pattern_spans(texts[row]).items() for span in spans]
+        taken = Taken(span[1:] for span in exact[row])
+        more = [span for span in marked if taken.leaves(*span[1:])]
+        every[row] = sorted(exact[row] + more, key=lambda span: (KINDS.index(span[0]), span[1]))
+    return exact, every
+
+
 def find_personal_data(documents: DataFrame, tagger: ChainTagger | None = None) -> DataFrame:
     """All personal data in every text.
 
@@ -274,14 +287,7 @@ def find_personal_data(documents: DataFrame, tagger: ChainTagger | None = None)
 
     def find(batches):
         for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            exact, every = [[] for _ in texts], [[] for _ in texts]
-            rows = [row for row, text in enumerate(texts) if EVIDENCE.search(text)]
-            for row, marked in zip(rows, tagged_spans([texts[row] for row in rows], tagger), strict=True):
-                exact[row] = [(kind, *span) for kind, spans in pattern_spans(texts[row]).items() for span in spans]
-                taken = sorted((start, end) for _, start, end in exact[row])
-                more = [span for span in marked if not any(start < span[2] and span[1] < end for start, end in taken)]
-                every[row] = sorted(exact[row] + more, key=lambda span: (KINDS.index(span[0]), span[1]))
+            exact, every = found_spans([text or "" for text in batch.column("text").to_pylist()], tagger)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *(pa.array([[dict(zip(("kind", "start", "end"), span, strict=True)) for span in spans] for spans in column], SPANS)
                                            for column in (exact, every))], ["doc_id", "patterns", "spans"])

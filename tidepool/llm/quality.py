@@ -59,7 +59,7 @@ class GradeModel:
         share = np.clip(above.mean(axis=0), 1e-3, 1 - 1e-3) if len(above) else np.zeros(0)
         self.thresholds = np.log((1 - share) / share)
         if len(self.grades) > 1:
-            self._fit(features - self.center, rank, steps, penalty)
+            self._fit(features, rank, steps, penalty)
 
     def _fit(self, x, rank, steps, penalty):
         first = self.thresholds[0]
@@ -71,7 +71,7 @@ class GradeModel:
         for step in range(1, steps + 1):
             widths = np.log1p(np.exp(values[2]))
             limits = values[1][0] + np.concatenate([[0.0], np.cumsum(widths)])
-            score = x @ values[0]
+            score = x @ values[0] - self.center @ values[0]  # as if x were centered, without a copy of it
             # A grade's probability is the difference of two neighbouring tails.
             upper = np.where(rank > 0, 1 / (1 + np.exp(-(score - limits[np.maximum(rank - 1, 0)]))), 1.0)
             lower = np.where(rank < edge, 1 / (1 + np.exp(-(score - limits[np.minimum(rank, edge - 1)]))), 0.0)
@@ -80,7 +80,8 @@ class GradeModel:
             by_limit = (np.bincount(rank, weights=down, minlength=edge + 1)[:edge]
                         - np.bincount(rank, weights=up, minlength=edge + 1)[1:]) / len(x)
             after = np.cumsum(by_limit[::-1])[::-1]
-            gradients = [x.T @ (up - down).astype(np.float32) / len(x) - penalty * values[0], np.array([after[0]]),
+            slope = (up - down).astype(np.float32)
+            gradients = [x.T @ slope / len(x) - self.center * slope.mean() - penalty * values[0], np.array([after[0]]),
                          after[1:] / (1 + np.exp(-values[2]))]
             for value, gradient, mean, square in zip(values, gradients, means, squares, strict=True):
                 mean += 0.1 * (gradient - mean)
@@ -111,8 +112,11 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, rows: int = FIT_ROWS) -
             yield pa.RecordBatch.from_arrays([batch.column("grade"), pa.array(found, pa.binary())], ["grade", "features"])
 
     table = rated.select("grade", "text").mapInArrow(extract, "grade double, features binary").toArrow()
-    data = np.frombuffer(b"".join(table.column("features").to_pylist()), dtype=np.float32).reshape(-1, FEATURES)
-    return GradeModel(data, table.column("grade").to_numpy())
+    grades, data = table.column("grade").to_numpy(), np.empty((len(table), FEATURES), dtype=np.float32)
+    for row, features in enumerate(table.column("features")):
+        data[row] = np.frombuffer(features.as_buffer(), dtype=np.float32)
+    del table
+    return GradeModel(data, grades)
 
 
 def grade_texts(documents: DataFrame, model: GradeModel) -> DataFrame:

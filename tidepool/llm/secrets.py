@@ -22,6 +22,8 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tidepool.llm.texts import Taken
+
 KINDS = ("assign", "access", "hex", "random")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -131,7 +133,8 @@ def secret_spans(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[str,
         strings.append(match)
     order = lambda span: (span[1], KINDS.index(span[0]))
     known.sort(key=order)
-    free = [match for match in strings if not any(start < match.end() and match.start() < end for _, start, end in known)]
+    taken = Taken(span[1:] for span in known)
+    free = [match for match in strings if taken.leaves(*match.span())]
     more = [("random", *match.span()) for match, kept in zip(free, unrefuted([match[0] for match in free]), strict=True) if kept]
     return known, sorted(known + more, key=order) if more else known
 

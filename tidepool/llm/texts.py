@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -37,3 +38,20 @@ def sums_by_part(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     ends = np.cumsum(sizes)
     total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
     return total[ends] - total[ends - sizes]
+
+
+class Taken:
+    """Stretches of a text that are taken: tells whether another one is clear of all."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts, self.ends = [], []
+        for start, end in sorted(spans):
+            if self.ends and start <= self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def leaves(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end) - 1
+        return before < 0 or self.ends[before] <= start
