@@ -8,6 +8,9 @@ stage's work at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,27 @@ from tidepool.session import job_dir
 from tidepool.sources.tables import read_table
 
 
+OWN = ("doc_id", "text", "source")
+"""Columns that the stages work on."""
+
+
+def apart_from_others(stage: Callable[[SparkSession, DataFrame, str], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """Let a stage see only its own columns, so that names in the documents can't clash with its own.
+
+    All others travel in one column and return to their places. Columns that the stage adds come last.
+    """
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [name for name in docs.columns if name not in OWN]
+        packed = docs.select(*OWN, F.struct(F.lit(0).alias("nothing"), *(F.col(f"`{name}`") for name in others)).alias("others_"))
+        found = stage(spark, packed, sf_dir)
+        added = [name for name in found.columns if name not in packed.columns]
+        return found.select(*(F.col(name) if name in OWN else F.col("others_")[name].alias(name) for name in docs.columns if name not in added), *added)
+
+    return run_stage
+
+
+@apart_from_others
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     ratings = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("grade"))
@@ -23,25 +47,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return graded.where(F.col("good") >= jobs.GOOD_ENOUGH).select(docs.columns)
 
 
+@apart_from_others
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return similar_sets.keep_first(docs, similar_sets.group_similar(docs))
 
 
+@apart_from_others
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat too much of the benchmark."""
     found = phrase_index.find_phrases(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(~jobs.contaminated()).select(docs.columns)
 
 
+@apart_from_others
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by a mask."""
-    return secrets.mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace secrets in the texts by a mask; ``n_chars``, if there is one, becomes that of the new text."""
+    masked = secrets.mask_secrets(docs)
+    return masked.withColumn("others_", F.col("others_").withField("n_chars", F.length("text").cast("long"))) if (
+        "n_chars" in docs.schema["others_"].dataType.names) else masked
 
 
+@apart_from_others
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source up to its target; ``copies`` says how often to read a document."""
-    docs = docs.drop("copies")
     keyed = (docs.withColumn("weight", mixture.quality_weight("text"))
              .withColumn("key", mixture.exponential_key("doc_id", "weight", seed=1)))
     folder = job_dir(spark, "mixture")
