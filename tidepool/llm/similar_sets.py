@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 from tidepool.llm.texts import slices
 from tidepool.session import job_dir
 
-BATCH_CHARACTERS = 4_000_000
+BATCH_CHARACTERS = 2_000_000
+STRETCH = (1 << 20) - 1
+"""Bytes of text that are hashed at a time."""
+
 FEW = 40
 """Nodes of a segment that are all paired with each other."""
 
@@ -56,7 +59,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2**64."""
     inverse = np.uint64(pow(int(_A), -1, 1 << 64))
@@ -64,6 +67,26 @@ def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return fill(_A), fill(inverse)
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each word of a text's bytes, the same wherever the word stands.
+
+    Words are hashed in stretches of ``STRETCH`` bytes, so long texts need no more memory
+    than short ones; only a longer word is a stretch of its own.
+    """
+    hashes, first = np.empty(len(starts), dtype=np.uint64), 0
+    while first < len(starts):
+        base = starts[first]
+        last = max(int(np.searchsorted(ends, base + STRETCH, side="right")), first + 1)
+        part = data[base:ends[last - 1]].astype(np.uint64)
+        up, down = powers(1 << max(len(part), STRETCH).bit_length())
+        part += np.uint64(1)
+        part *= up[:len(part)]
+        running = np.concatenate([[np.uint64(0)], np.cumsum(part, dtype=np.uint64)])
+        hashes[first:last] = (running[ends[first:last] - base] - running[starts[first:last] - base]) * down[starts[first:last] - base]
+        first = last
+    return mixed(hashes)
+
+
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of each text, ascending, one text after the other; and set sizes.
 
@@ -75,9 +98,7 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     gaps = _SPACE[data]
     starts = np.flatnonzero(gaps[:-1] & ~gaps[1:]) + 1
     ends = np.flatnonzero(~gaps[:-1] & gaps[1:]) + 1
-    up, down = powers(1 << int(len(data)).bit_length())
-    running = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], dtype=np.uint64)])
-    words = mixed((running[ends] - running[starts]) * down[starts])
+    words = word_hashes(data, starts, ends)
     bounds = np.cumsum([1, *(len(text) + 1 for text in encoded)])
     first = np.searchsorted(starts, bounds)
     n_words = np.diff(first)
