@@ -39,6 +39,9 @@ FEW = 40
 BLOCK = 4_000_000
 """Shingles of a large group that one task compares with as many others."""
 
+STAR = 1000
+"""Nodes that one task compares with a node they are paired with, in a row."""
+
 SKETCH = 8
 """64-bit words of a set's parity sketch."""
 
@@ -339,27 +342,52 @@ def links_across(groups: DataFrame, sets: DataFrame, percent: int, block: int =
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return dealt.join(sets, "node").groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long")
+    # The few nodes of such groups are known by size, so that other sets need not be shuffled.
+    spark, folder = groups.sparkSession, job_dir(groups.sparkSession, "groups")
+    dealt.write.parquet(f"{folder}/dealt")
+    return spark.read.parquet(f"{folder}/dealt").join(sets, "node").groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; ``sets`` has node and shingles (binary)."""
+    """The pairs (a, b) whose sets are similar enough; ``sets`` has node and shingles (binary).
+
+    Pairs are arranged as stars around the node with more pairs. A star's centre is sent
+    once for every ``STAR`` of its other nodes, ahead of them, so each set travels about once.
+    """
+    spark, folder = pairs.sparkSession, job_dir(pairs.sparkSession, "stars")
+    pairs.select("a", "b").distinct().write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    degrees = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    rank = lambda side: degrees.select(F.col("node").alias(side), F.struct("count", "node").alias(f"{side}_rank"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    stars = ranked.select(F.greatest("a_rank", "b_rank")["node"].alias("centre"), F.least("a_rank", "b_rank")["node"].alias("node"))
+    parts = stars.groupBy("centre").agg(F.ceil(F.count("*") / STAR).alias("parts"))
+    (stars.join(parts, "centre").select("node", "centre", F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(1).alias("after"))
+     .union(parts.select(F.col("centre").alias("node"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), F.lit(0)))
+     .write.parquet(f"{folder}/places"))
+    # Read back, so that Spark knows the size of the places and can spare the sets a shuffle.
+    places = spark.read.parquet(f"{folder}/places")
+
     def compare(batches):
+        centre = None
         for batch in batches:
-            kept = []
-            for left, right in zip(batch.column("left").to_pylist(), batch.column("right").to_pylist(), strict=True):
-                x, y = np.frombuffer(left, dtype=np.uint64), np.frombuffer(right, dtype=np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
+            a, b = [], []
+            for node, after, shingles in zip(*(batch.column(name) for name in ("node", "after", "shingles")), strict=True):
+                own = np.frombuffer(shingles.as_buffer(), dtype=np.uint64)
+                if not after.as_py():
+                    centre, name = own.copy(), node.as_py()
+                    continue
+                if len(own) * 100 < len(centre) * percent or len(centre) * 100 < len(own) * percent:
+                    continue
+                both = np.sort(np.concatenate([own, centre]), kind="stable")
                 common = int((both[1:] == both[:-1]).sum())
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
-            kept = pa.array(kept, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("a").filter(kept), batch.column("b").filter(kept)], ["a", "b"])
+                if 100 * common >= percent * (len(both) - common):
+                    a.append(name)
+                    b.append(node.as_py())
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    size = F.length("left"), F.length("right")
-    return (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .where((size[0] * 100 >= size[1] * percent) & (size[1] * 100 >= size[0] * percent))
-            .select("a", "b", "left", "right").mapInArrow(compare, "a long, b long"))
+    return (sets.join(places, "node").repartition("centre", "part").sortWithinPartitions("centre", "part", "after")
+            .select("node", "after", "shingles").mapInArrow(compare, "a long, b long"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -463,8 +491,13 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
                  pa.array([one[0].tobytes() for one in found], pa.binary())], ["doc_id", "node", "shingles"])
 
     (documents.select("doc_id", "text", mark).mapInArrow(read_sets, f"doc_id {id_type}, node long, shingles binary")
-     .join(used, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("node", "shingles").write.parquet(f"{folder}/sets"))
-    sets = spark.read.parquet(f"{folder}/sets")
+     .join(used, ["doc_id", "node"]).select("doc_id", "node", "shingles").write.parquet(f"{folder}/every_set"))
+    sets = spark.read.parquet(f"{folder}/every_set")
+    if sets.count() > used.count():
+        # Repeated rows of a document gave its set more than once.
+        sets.dropDuplicates(["doc_id", "node"]).write.parquet(f"{folder}/sets")
+        sets = spark.read.parquet(f"{folder}/sets")
+    sets = sets.select("node", "shingles")
 
     # Most nodes are settled by the partner they share most segments with.
     best = candidates.select("b", F.struct("n", "a").alias("partner")).union(
