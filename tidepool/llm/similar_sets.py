@@ -18,6 +18,7 @@ parts of the group that are still apart are then looked at in full.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -39,6 +40,9 @@ FEW = 40
 BLOCK = 4_000_000
 """Shingles of a large group that one task compares with as many others."""
 
+WIDE_SKETCH = 64
+"""64-bit words of the sketch that rules out most pairs before their sets are sent."""
+
 STAR = 1000
 """Nodes that one task compares with a node they are paired with, in a row."""
 
@@ -128,15 +132,15 @@ def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return mixed(total[ends] - total[ends - sizes] + sizes.astype(np.uint64)).view(np.int64)
 
 
-def parity_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def parity_sketches(shingles: np.ndarray, sizes: np.ndarray, words: int = SKETCH) -> np.ndarray:
     """Bits that say whether an odd number of a set's shingles fall on them.
 
     Sets differ in at least as many shingles as their sketches do in bits.
     """
-    width = SKETCH * 64
+    width = words * 64
     place = np.repeat(np.arange(len(sizes)) * width, sizes) + (mixed(shingles) >> np.uint64(40)).astype(np.int64) % width
     odd = (np.bincount(place, minlength=len(sizes) * width) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64).reshape(-1, SKETCH)
+    return np.packbits(odd).view(np.int64).reshape(-1, words)
 
 
 def most_apart(smaller: np.ndarray, percent: int) -> int:
@@ -310,11 +314,11 @@ def joining_links(nodes: np.ndarray, roots: np.ndarray, sizes: np.ndarray, shing
     return links
 
 
-def links_across(groups: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK) -> DataFrame:
+def links_across(groups: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int, block: int = BLOCK) -> DataFrame:
     """Links (a, b) that join the parts of groups (key), found by comparing the parts in full.
 
-    ``groups`` has key, node, root, n_shingles and the sketch; ``sets`` has node and shingles. Nodes
-    outside a group's main part, the root with most nodes, are each compared with the whole
+    ``groups`` has key, node, root, n_shingles and the sketch; ``with_sets`` adds shingles (binary) to rows with
+    a node. Nodes outside a group's main part, the root with most nodes, are each compared with the whole
     group. Both sides are dealt in blocks of about ``block`` shingles, so a task holds two blocks
     however large the group is, and returns fewer links than it has nodes.
     """
@@ -342,14 +346,27 @@ def links_across(groups: DataFrame, sets: DataFrame, percent: int, block: int =
         a, b = zip(*links, strict=True) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    # The few nodes of such groups are known by size, so that other sets need not be shuffled.
-    spark, folder = groups.sparkSession, job_dir(groups.sparkSession, "groups")
-    dealt.write.parquet(f"{folder}/dealt")
-    return spark.read.parquet(f"{folder}/dealt").join(sets, "node").groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long")
+    return with_sets(dealt).groupBy("key", "other_block", "block").applyInArrow(compare, "a long, b long")
+
+
+def alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets are similar enough."""
+    if len(left) * 100 < len(right) * percent or len(right) * 100 < len(left) * percent:
+        return False
+    both = np.sort(np.concatenate([left, right]), kind="stable")
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
 
+def may_be_alike(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets can be similar enough, from their sizes and wide sketches."""
+    both = int(left[0]) + int(right[0])
+    return int(np.bitwise_count(left[1:] ^ right[1:]).sum()) <= both - 2 * -(-both * percent // (100 + percent))
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough; ``sets`` has node and shingles (binary).
+
+def verified(pairs: DataFrame, with_sets: Callable[[DataFrame], DataFrame], percent: int,
+             judge: Callable[[np.ndarray, np.ndarray, int], bool] = alike) -> DataFrame:
+    """The pairs (a, b) whose sets pass ``judge``; ``with_sets`` adds shingles (binary) to rows with a node.
 
     Pairs are arranged as stars around the node with more pairs. A star's centre is sent
     once for every ``STAR`` of its other nodes, ahead of them, so each set travels about once.
@@ -362,11 +379,9 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
     stars = ranked.select(F.greatest("a_rank", "b_rank")["node"].alias("centre"), F.least("a_rank", "b_rank")["node"].alias("node"))
     parts = stars.groupBy("centre").agg(F.ceil(F.count("*") / STAR).alias("parts"))
-    (stars.join(parts, "centre").select("node", "centre", F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(1).alias("after"))
-     .union(parts.select(F.col("centre").alias("node"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), F.lit(0)))
-     .write.parquet(f"{folder}/places"))
-    # Read back, so that Spark knows the size of the places and can spare the sets a shuffle.
-    places = spark.read.parquet(f"{folder}/places")
+    places = stars.join(parts, "centre").select(
+        "node", "centre", F.pmod(F.xxhash64("node"), "parts").alias("part"), F.lit(1).alias("after")).union(
+            parts.select(F.col("centre").alias("node"), "centre", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), F.lit(0)))
 
     def compare(batches):
         centre = None
@@ -377,16 +392,12 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 if not after.as_py():
                     centre, name = own.copy(), node.as_py()
                     continue
-                if len(own) * 100 < len(centre) * percent or len(centre) * 100 < len(own) * percent:
-                    continue
-                both = np.sort(np.concatenate([own, centre]), kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                if 100 * common >= percent * (len(both) - common):
+                if judge(own, centre, percent):
                     a.append(name)
                     b.append(node.as_py())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    return (sets.join(places, "node").repartition("centre", "part").sortWithinPartitions("centre", "part", "after")
+    return (with_sets(places).repartition("centre", "part").sortWithinPartitions("centre", "part", "after")
             .select("node", "after", "shingles").mapInArrow(compare, "a long, b long"))
 
 
@@ -477,39 +488,48 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     used.write.parquet(f"{folder}/used")
     used = spark.read.parquet(f"{folder}/used")
     mark = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS)).alias("mark")
-    marked = np.zeros(MARKS, dtype=bool)
-    marked[used.select(mark).distinct().toArrow().column("mark").to_numpy()] = True
-    marked = spark.sparkContext.broadcast(np.packbits(marked))
 
-    def read_sets(batches):
-        marks = np.unpackbits(marked.value).view(bool)
-        for batch in batches:
-            batch = batch.filter(pa.array(marks[batch.column("mark").to_numpy()]))
-            found = [shingle_sets([text], width) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([int(set_ids(*one)[0]) for one in found], pa.int64()),
-                 pa.array([one[0].tobytes() for one in found], pa.binary())], ["doc_id", "node", "shingles"])
-
-    (documents.select("doc_id", "text", mark).mapInArrow(read_sets, f"doc_id {id_type}, node long, shingles binary")
-     .join(used, ["doc_id", "node"]).select("doc_id", "node", "shingles").write.parquet(f"{folder}/every_set"))
-    sets = spark.read.parquet(f"{folder}/every_set")
-    if sets.count() > used.count():
-        # Repeated rows of a document gave its set more than once.
-        sets.dropDuplicates(["doc_id", "node"]).write.parquet(f"{folder}/sets")
-        sets = spark.read.parquet(f"{folder}/sets")
-    sets = sets.select("node", "shingles")
+    def with_sets(rows: DataFrame, outlined: bool = False) -> DataFrame:
+        """Add the sets of the nodes in ``rows``, or their sizes and wide sketches, read from one document of each.
+
+        Making a set again costs less than storing all of them and shuffling them for every use.
+        """
+        needed = job_dir(spark, "needed_sets")
+        rows.join(used, "node").write.parquet(f"{needed}/rows")
+        rows = spark.read.parquet(f"{needed}/rows")
+        marked = np.zeros(MARKS, dtype=bool)
+        marked[rows.select(mark).distinct().toArrow().column("mark").to_numpy()] = True
+        marked = spark.sparkContext.broadcast(np.packbits(marked))
+
+        def read_sets(batches):
+            marks, seen = np.unpackbits(marked.value).view(bool), set()
+            for batch in batches:
+                batch = batch.filter(pa.array(marks[batch.column("mark").to_numpy()]))
+                found = [shingle_sets([text], width) for text in batch.column("text").to_pylist()]
+                nodes = [int(set_ids(*one)[0]) for one in found]
+                # Repeated rows of a document give its set once.
+                fresh = pa.array([not (key in seen or seen.add(key)) for key in zip(batch.column("doc_id").to_pylist(), nodes, strict=True)], pa.bool_())
+                if outlined:
+                    found = [(np.append(sizes, parity_sketches(shingles, sizes, WIDE_SKETCH)),) for shingles, sizes in found]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array([one[0].tobytes() for one in found], pa.binary())],
+                    ["doc_id", "node", "shingles"]).filter(fresh)
+
+        return documents.select("doc_id", "text", mark).mapInArrow(
+            read_sets, f"doc_id {id_type}, node long, shingles binary").join(rows, ["doc_id", "node"])
 
     # Most nodes are settled by the partner they share most segments with.
     best = candidates.select("b", F.struct("n", "a").alias("partner")).union(
         candidates.select("a", F.struct("n", F.col("b").alias("a")))).groupBy("b").agg(F.max("partner.a").alias("a"), F.max("partner").alias("partner"))
     first = best.select(F.least("b", "partner.a").alias("a"), F.greatest("b", "partner.a").alias("b")).distinct()
-    verified(first, sets, percent).write.parquet(f"{folder}/first_links")
+    verified(first, with_sets, percent).write.parquet(f"{folder}/first_links")
     links = spark.read.parquet(f"{folder}/first_links")
     roots = components(links)
     named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
     open_pairs = (candidates.join(first, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
-    verified(open_pairs, sets, percent).write.parquet(f"{folder}/more_links")
+    open_pairs = verified(open_pairs, lambda rows: with_sets(rows, outlined=True), percent, may_be_alike)
+    verified(open_pairs, with_sets, percent).write.parquet(f"{folder}/more_links")
     merged(roots, spark.read.parquet(f"{folder}/more_links")).write.parquet(f"{folder}/more_roots")
     roots = spark.read.parquet(f"{folder}/more_roots")
     named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
@@ -522,7 +542,7 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     members = members.select("key", F.col("b").alias("node")).distinct().union(members.select("key", "a").distinct())
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted.join(nodes.drop("doc_id"), "node").write.parquet(f"{folder}/groups")
-    links_across(spark.read.parquet(f"{folder}/groups"), sets, percent).write.parquet(f"{folder}/last_links")
+    links_across(spark.read.parquet(f"{folder}/groups"), with_sets, percent).write.parquet(f"{folder}/last_links")
     merged(roots, spark.read.parquet(f"{folder}/last_links")).write.parquet(f"{folder}/last_roots")
     roots = spark.read.parquet(f"{folder}/last_roots")
 
