@@ -7,10 +7,12 @@ range, and state grows with the gaps between offsets, not with the deliveries.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -51,6 +53,8 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
                 yield rows[first].drop(columns="block_")
         state.update((ranges.tobytes(),))
 
+    # The code travels with the tasks, so workers need not have this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     block = F.expr(f"(kafka_offset - pmod(kafka_offset, {BLOCK}L)) div {BLOCK}L")
     return messages.withColumn("block_", block).groupBy("topic", "kafka_partition", "block_").applyInPandasWithState(
         unseen, messages.schema, "ranges binary", "append", GroupStateTimeout.NoTimeout)
