@@ -19,7 +19,7 @@ parts of the group that are still apart are then looked at in full.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import lru_cache
+from functools import lru_cache, wraps
 
 import numpy as np
 import pyarrow as pa
@@ -440,6 +440,28 @@ def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
             .select("node", F.coalesce("top", "root").alias("root")).union(above))
 
 
+def with_brief_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let Spark delete the shuffle files of each step as soon as its result is written.
+
+    For jobs that write every step and read it back. Otherwise the files of all steps
+    stay until the memory of Spark's driver is cleaned up.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(job)
+    def run(documents: DataFrame, *args, **options) -> DataFrame:
+        conf = documents.sparkSession.conf
+        before = conf.get(setting, "false")
+        conf.set(setting, "true")
+        try:
+            return job(documents, *args, **options)
+        finally:
+            conf.set(setting, before)
+
+    return run
+
+
+@with_brief_shuffles
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar sets of ``width``-word shingles.
 
