@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import ALERT_PREFIX
 from tidepool.operators import fraud
+from tidepool.operators.fraud_cases import mark_starts, name_cases, sum_cases
 from tidepool.operators.fraud_sweep import count_alerts
 from tidepool.session import job_dir
 from tidepool.sinks.table import read_lines, write_lines
@@ -88,3 +89,13 @@ def backtest_fraud_thresholds(spark: SparkSession, source_dir: str, small: Seque
                               within_ms: Sequence[int] = (10_000, 60_000, 600_000)) -> DataFrame:
     """Alerts and accounts that each setting of the fraud rule would have raised."""
     return count_alerts(read_table(spark, source_dir, "account_transactions"), small, large, within_ms)
+
+
+def fraud_cases(spark: SparkSession, source_dir: str, output_dir: str | None = None, small: float = fraud.SMALL_AMOUNT,
+                large: float = fraud.LARGE_AMOUNT, within_ms: int = fraud.WITHIN_MS) -> DataFrame:
+    """One row per attack on an account; its transactions are written to ``evidence`` in the output folder."""
+    out = output_dir or job_dir(spark, "fraud_cases")
+    mark_starts(_transactions(spark, source_dir), small, large, within_ms).write.mode("overwrite").parquet(f"{out}/marked")
+    name_cases(spark.read.parquet(f"{out}/marked")).write.mode("overwrite").parquet(f"{out}/evidence")
+    return sum_cases(spark.read.parquet(f"{out}/evidence")).select(
+        "account_id", "first_seq", "first_ms", "last_ms", "small_charges", "alerts", "amount")

@@ -129,6 +129,19 @@ WITH {MESSAGE_VERDICTS_SQL}
 SELECT event_date, content_id, view_cnt, gift_cnt FROM verdicts WHERE verdict = 'accepted'
 """
 
+TOP_CONTENTS_SQL = f"""
+WITH {MESSAGE_VERDICTS_SQL},
+once AS (
+  SELECT DISTINCT topic, kafka_partition, kafka_offset, kafka_ts, content_id, view_cnt FROM verdicts WHERE verdict = 'accepted'),
+windows AS (
+  SELECT time_bucket(INTERVAL 10 MINUTE, kafka_ts) - INTERVAL 10 MINUTE * step AS window_start, content_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt
+  FROM once, range(6) AS steps(step) GROUP BY ALL)
+SELECT window_start, rank() OVER (PARTITION BY window_start ORDER BY view_cnt DESC) AS position, content_id, view_cnt
+FROM windows
+WHERE window_start + INTERVAL 70 MINUTE <= (SELECT max(kafka_ts) FROM event_messages)
+QUALIFY position <= 10 AND view_cnt >= 1
+"""
+
 INGEST_EVENTS_ONCE_SQL = f"""
 WITH {MESSAGE_VERDICTS_SQL}
 SELECT event_date, content_id, view_cnt, gift_cnt FROM (

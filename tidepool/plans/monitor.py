@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import validate
 from tidepool.operators.lateness import lateness
+from tidepool.operators.payload_fields import count_fields
 from tidepool.plans.ingest import EXCLUDED, _messages
 from tidepool.sources.tables import read_table
 
@@ -92,3 +93,8 @@ def late_arrival_profile(spark: SparkSession, source_dir: str,
                  F.count(F.when(F.col("lateness_us") > 10 * minute, 1)).alias("later_than_10_min"),
                  F.count(F.when(F.col("lateness_us") > 60 * minute, 1)).alias("later_than_1_hour"),
                  F.count(F.when(F.col("lateness_us") > 24 * 60 * minute, 1)).alias("later_than_1_day")))
+
+
+def payload_fields(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and types that producers send, to decide which the destination table should take up."""
+    return count_fields(_messages(spark, source_dir))

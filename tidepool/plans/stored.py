@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidepool import schemas
 from tidepool.functions.text import tsv_line
 from tidepool.operators import dedup, merge, validate
+from tidepool.operators.charts import daily_charts
 from tidepool.operators.partitioning import spread_for_decoding
 from tidepool.plans.ingest import MESSAGE_VERDICTS_SQL
 from tidepool.session import job_dir
@@ -32,6 +33,24 @@ FROM content_stats
 QUALIFY row_number() OVER (PARTITION BY event_date, content_id ORDER BY seq DESC) = 1
 """
 
+WEEKLY_CHART_SQL = """
+WITH newest AS (
+  SELECT event_date, content_id, view_cnt, gift_cnt FROM content_stats WHERE content_id <> 1234
+  QUALIFY row_number() OVER (PARTITION BY event_date, content_id ORDER BY seq DESC) = 1),
+days AS (
+  SELECT CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS chart_date
+  FROM content_stats),
+sums AS (
+  SELECT chart_date, content_id, CAST(sum(view_cnt) AS BIGINT) AS view_cnt, CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
+  FROM days JOIN newest ON event_date BETWEEN chart_date - 6 AND chart_date
+  GROUP BY chart_date, content_id),
+chart AS (
+  SELECT *, rank() OVER (PARTITION BY chart_date ORDER BY view_cnt DESC) AS position
+  FROM sums QUALIFY position <= 100 AND view_cnt >= 1)
+SELECT c.*, p.position AS previous_position
+FROM chart c LEFT JOIN chart p ON p.content_id = c.content_id AND p.chart_date = c.chart_date - 1
+"""
+
 COMPACT_STORED_SUM_SQL = """
 SELECT event_date, content_id,
        CAST(sum(view_cnt) AS BIGINT) AS view_cnt, CAST(sum(gift_cnt) AS BIGINT) AS gift_cnt
@@ -128,3 +147,10 @@ def merge_sums_into_stored(spark: SparkSession, source_dir: str,
     new = _new_rows(spark, source_dir, excluded_ids).distinct()
     write_table(merge.merge_sums(_stored(spark, source_dir), new), f"{out}/table")
     return read_stored(spark, f"{out}/table")
+
+
+def weekly_chart(spark: SparkSession, source_dir: str, excluded_ids: Iterable[int] = EXCLUDED) -> DataFrame:
+    """For every day, the 100 most viewed contents of the last seven days and their positions the day before."""
+    stats = read_table(spark, source_dir, "content_stats")
+    newest = dedup.latest_per_key(validate.exclude_content(stats, excluded_ids), schemas.TABLE_KEY, ["seq"], ["view_cnt", "gift_cnt"])
+    return daily_charts(newest, stats.agg(F.max("event_date")).first()[0])
