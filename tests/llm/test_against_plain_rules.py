@@ -1,13 +1,14 @@
-"""Source targets and known forms of secrets against plain, slow rules.
+"""Source targets, personal data and known forms of secrets against plain, slow rules.
 
-All texts and secrets here are made up for the tests.
+All texts, addresses, numbers and secrets here are made up for the tests.
 """
 
 import random
+import re
 
 import pytest
 
-from tidepool.llm import mixture, secrets
+from tidepool.llm import mixture, personal_data, secrets
 
 
 def targets_by_resharing(sizes):
@@ -83,3 +84,27 @@ def test_known_forms_equal_scanning():
     for _ in range(6000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
         assert secrets.secret_spans(text)[0] == spans_by_scanning(text), text
+
+
+def doubled_sum_is_round(number):
+    """The checksum of card numbers: every second digit from the right counts double, its digits added."""
+    return sum(sum(map(int, str(int(digit) * (1 + place % 2)))) for place, digit in enumerate(reversed(number))) % 10 == 0
+
+
+def personal_data_by_patterns(text):
+    digits = lambda found: re.sub("[^0-9]", "", found)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda found: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda found: all(int(part) <= 255 for part in found.split("."))),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and doubled_sum_is_round(digits(found))),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15)}
+    return {kind: [match.span() for match in re.finditer(pattern, text) if sound(match[0])] for kind, (pattern, sound) in rules.items()}
+
+
+def test_personal_data_equals_plain_patterns():
+    rng = random.Random(6)
+    pieces = ["a", "b.c", "@", "@", ".", ".", "-", "+", "+4", " ", "(", ")", "1", "25", "255", "256", "007", "1.2.3.4", "4111 1111 1111 1111", "4111111111111111",
+              "5500-0000-0000-0004", "%", "_", "é", "٣", "😀", "\n", "555", "x@y.z"]
+    for _ in range(20_000):
+        text = "".join(rng.choices(pieces, k=rng.randint(0, 16)))
+        assert personal_data.pattern_spans(text) == personal_data_by_patterns(text), text
