@@ -137,3 +137,20 @@ def test_live_charts_resume_and_move_on_with_rejected_messages(spark, scratch_di
     assert sorted(map(tuple, found)) == sorted(
         [(-10 * step, 1, 2, 4) for step in (5,)] + [(-10 * step, 2, 1, 3) for step in (5,)]
         + [(-10 * step, 1, 1, 5) for step in range(5)] + [(-10 * step, 2, 2, 4) for step in range(5)] + [(10, 1, 1, 2)])
+
+
+def test_live_charts_keep_each_view_once_in_their_state(spark, scratch_dir):
+    # Messages made up for the test: 60 contents with one message each, and one that ends their windows.
+    viewed = lambda content: json.dumps({"event_date": "2026-01-01", "content_id": content, "view_cnt": content, "gift_cnt": 0}).encode()
+    rows = [("t", 0, content, datetime(2026, 1, 1) + timedelta(minutes=content), None, viewed(content)) for content in range(60)]
+    rows.append(("t", 0, 60, datetime(2026, 1, 1, 9), None, b"{"))
+    spark.createDataFrame(rows, schemas.MESSAGES).coalesce(1).write.parquet(f"{scratch_dir}/in")
+    query = start_top_contents(spark.readStream.schema(schemas.MESSAGES).parquet(f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/checkpoint",
+                               length="25 minutes", available_now=True)
+    query.awaitTermination()
+    assert max(operator["numRowsTotal"] for progress in query.recentProgress for operator in progress["stateOperators"]) < 2 * len(rows)
+    found = spark.read.schema(TOP_CONTENTS).parquet(f"{scratch_dir}/out").selectExpr(
+        "(unix_seconds(window_start) - unix_seconds(timestamp '2026-01-01 00:00:00')) div 60", "position", "content_id", "view_cnt").collect()
+    expected = {(start, place + 1, content, content) for start in range(-20, 60, 10)
+                for place, content in enumerate(sorted(set(range(1, 60)) & set(range(start, start + 25)), reverse=True)[:10])}
+    assert {tuple(row) for row in found} == expected and len(found) == len(expected)
