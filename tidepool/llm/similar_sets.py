@@ -499,7 +499,6 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     apart = sum((F.bit_count(F.col(f"a_{name}").bitwiseXOR(F.col(f"b_{name}"))) for name in sketch), F.lit(0))
     shared_segments(documents, width, percent).write.parquet(f"{folder}/segments")
     segments = spark.read.parquet(f"{folder}/segments")
-    large = segments.where("key is not null")
     near = apart <= both - 2 * F.ceil(both * percent / (100 + percent))
     (segments.groupBy("a", "b").agg(F.count("*").alias("n"), F.count("key").alias("n_large")).join(side("a"), "a").join(side("b"), "b")
      .select("a", "b", "n", "n_large", near.alias("near")).where("near or n_large > 0").write.parquet(f"{folder}/pairs"))
@@ -557,11 +556,11 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
     named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
 
     # A large group is in one part if its first node has the root of every other. Only the rest are looked at in full.
-    still_apart = (pairs.where("n_large > 0").join(named("a"), "a", "left").join(named("b"), "b", "left")
-                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
-    in_parts = large.join(still_apart, ["a", "b"], "left_semi").select("key").distinct()
-    members = large.join(in_parts, "key", "left_semi")
-    members = members.select("key", F.col("b").alias("node")).distinct().union(members.select("key", "a").distinct())
+    # Near copies share many segments, so the groups of one first node are looked at together.
+    grouped = pairs.where("n_large > 0")
+    in_parts = (grouped.join(named("a"), "a", "left").join(named("b"), "b", "left")
+                .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a").distinct())
+    members = grouped.join(in_parts, "a", "left_semi").select(F.col("a").alias("key"), F.explode(F.array("a", "b")).alias("node")).distinct()
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted.join(nodes.drop("doc_id"), "node").write.parquet(f"{folder}/groups")
     links_across(spark.read.parquet(f"{folder}/groups"), with_sets, percent).write.parquet(f"{folder}/last_links")
