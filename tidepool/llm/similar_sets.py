@@ -18,7 +18,7 @@ parts of the group that are still apart are then looked at in full.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, wraps
 
 import numpy as np
@@ -31,7 +31,7 @@ from tidepool.llm.texts import slices
 from tidepool.session import job_dir
 
 BATCH_CHARACTERS = 2_000_000
-STRETCH = (1 << 20) - 1
+STRETCH = (1 << 17) - 1
 """Bytes of text that are hashed at a time."""
 
 FEW = 40
@@ -52,6 +52,9 @@ SKETCH = 8
 MARKS = 1 << 22
 """Size of the filter that keeps sets without a candidate out of the shuffle."""
 
+FLAGS = 1 << 18
+"""64-bit words of the filter that keeps documents without copies out of the shuffle."""
+
 BAND = 1.5
 """Ratio of the largest to the smallest size in a band."""
 
@@ -125,6 +128,13 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     return np.concatenate([*parts, np.zeros(0, dtype=np.uint64)]), np.fromiter(map(len, parts), np.int64, len(parts))
 
 
+def text_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch with about ``BATCH_CHARACTERS`` bytes of text, so that no more are unpacked at a time."""
+    sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist()
+    for part in slices([size + 1 for size in sizes], BATCH_CHARACTERS):
+        yield batch.slice(part.start, part.stop - part.start)
+
+
 def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """A number for each set that equal sets share."""
     total = np.concatenate([[np.uint64(0)], np.cumsum(mixed(shingles), dtype=np.uint64)])
@@ -244,9 +254,8 @@ def shared_segments(documents: DataFrame, width: int, percent: int) -> DataFrame
     def index(batches):
         seen = set()
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for part in slices([len(text or "") + 1 for text in texts], BATCH_CHARACTERS):
-                shingles, sizes = shingle_sets(texts[part], width)
+            for part in text_parts(batch):
+                shingles, sizes = shingle_sets(part.column("text").to_pylist(), width)
                 ids = set_ids(shingles, sizes)
                 fresh = np.array([not (node in seen or seen.add(node)) for node in ids.tolist()])
                 owner, key = segment_keys(shingles[np.repeat(fresh, sizes)], sizes[fresh], percent)
@@ -478,12 +487,11 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     def profile(batches):
         for batch in batches:
-            texts, columns = batch.column("text").to_pylist(), []
-            for part in slices([len(text or "") + 1 for text in texts], BATCH_CHARACTERS):
-                shingles, sizes = shingle_sets(texts[part], width)
-                columns.append(np.column_stack([sizes, set_ids(shingles, sizes), parity_sketches(shingles, sizes)]))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, np.ascontiguousarray(np.concatenate(columns).T))],
-                                             ["doc_id", "n_shingles", "node", *sketch])
+            for part in text_parts(batch):
+                shingles, sizes = shingle_sets(part.column("text").to_pylist(), width)
+                columns = np.column_stack([sizes, set_ids(shingles, sizes), parity_sketches(shingles, sizes)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), *map(pa.array, np.ascontiguousarray(columns.T))],
+                                                 ["doc_id", "n_shingles", "node", *sketch])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     documents = documents.select("doc_id", "text")
@@ -524,7 +532,7 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 
         def read_sets(batches):
             marks, seen = np.unpackbits(marked.value).view(bool), set()
-            for batch in batches:
+            for batch in (part for whole in batches for part in text_parts(whole)):
                 batch = batch.filter(pa.array(marks[batch.column("mark").to_numpy()]))
                 found = [shingle_sets([text], width) for text in batch.column("text").to_pylist()]
                 nodes = [int(set_ids(*one)[0]) for one in found]
@@ -576,11 +584,18 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
 def keep_first(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group, and of repeated ids one row.
 
-    ``groups`` has doc_id and component_id. Rows without an id stay. Only the
-    ids to drop are joined to the documents.
+    ``groups`` has doc_id and component_id. Rows without an id stay. A filter of
+    ``FLAGS`` words of 64 bits tells which documents may have to go; only their texts are
+    shuffled, once, and joined to the ids.
     """
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = documents.join(copies, "doc_id", "left_anti")
-    return (kept.join(repeated, "doc_id", "left_anti")
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(documents.columns))
+    spark, folder = documents.sparkSession, job_dir(documents.sparkSession, "copies")
+    groups.where("doc_id is not null").groupBy("doc_id").agg(
+        F.coalesce(F.max(F.col("component_id") < F.col("doc_id")), F.lit(False)).alias("is_copy"), F.count("*").alias("n")).where(
+            "is_copy or n > 1").select("doc_id", "is_copy").write.parquet(f"{folder}/ids")
+    listed = spark.read.parquet(f"{folder}/ids")
+    word = F.pmod(F.xxhash64("doc_id"), F.lit(FLAGS))
+    flag = F.expr("shiftleft(1L, cast(shiftrightunsigned(xxhash64(doc_id), 58) as int))")
+    flags = F.broadcast(listed.select(word.alias("word_"), flag.alias("flag_")).groupBy("word_").agg(F.bit_or("flag_").alias("flags_")))
+    may_go = F.col("doc_id").isNotNull() & (word == F.col("word_")) & (F.col("flags_").bitwiseAND(flag) != 0)
+    kept = documents.join(flags, may_go, "left_semi").join(listed.where("is_copy"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return documents.join(flags, may_go, "left_anti").unionByName(kept.select(documents.columns))
