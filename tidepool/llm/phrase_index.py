@@ -12,6 +12,7 @@ occurrence and leaves a small part of most corpora.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 from math import ceil
 
@@ -27,7 +28,9 @@ from tidepool.llm.texts import slices
 WINDOW = 13
 """Words of a phrase; a benchmark item of fewer words is one phrase."""
 
-SHARD_CHARACTERS = 8_000_000
+SHARD_CHARACTERS = 1_000_000
+"""Text indexed at a time; a task needs about a hundred bytes of memory for each."""
+
 BLOCK_CHARACTERS = 20_000_000
 """Benchmark text searched at a time; a larger benchmark takes several passes."""
 
@@ -208,20 +211,21 @@ def find_phrases(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return documents
 
 
+def search_batches(batches: Iterable[pa.RecordBatch], phrases: Phrases) -> Iterator[pa.RecordBatch]:
+    """Add n_words, spans and items to batches with a text, one shard at a time."""
+    for batch in batches:
+        for rows in slices(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_pylist(), SHARD_CHARACTERS):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            sizes, spans, items = search_shard(part.column("text").to_pylist(), phrases)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(sizes), pa.array([[{"start": a, "end": b} for a, b in row] for row in spans], SPANS),
+                 pa.array(items, pa.list_(pa.string()))], [*part.schema.names, "n_words", "spans", "items"])
+
+
 def _search(documents: DataFrame, shared) -> DataFrame:
     """One pass with one block of phrases."""
-    def search(batches):
-        for batch in batches:
-            texts = batch.column("text")
-            for rows in slices(pc.fill_null(pc.binary_length(texts), 0).to_pylist(), SHARD_CHARACTERS):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                sizes, spans, items = search_shard(part.column("text").to_pylist(), shared.value)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(sizes), pa.array([[{"start": a, "end": b} for a, b in row] for row in spans], SPANS),
-                     pa.array(items, pa.list_(pa.string()))], [*part.schema.names, "n_words", "spans", "items"])
-
     found = StructType.fromDDL("n_words long, spans array<struct<start:long,end:long>>, items array<string>")
-    return documents.mapInArrow(search, StructType([*documents.schema, *found]))
+    return documents.mapInArrow(lambda batches: search_batches(batches, shared.value), StructType([*documents.schema, *found]))
 
 
 def merged(left: str, right: str):

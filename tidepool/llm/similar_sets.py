@@ -31,6 +31,9 @@ from tidepool.llm.texts import slices
 from tidepool.session import job_dir
 
 BATCH_CHARACTERS = 2_000_000
+BATCH_BYTES = "8m"
+"""Size of the batches in which rows go to Python."""
+
 STRETCH = (1 << 17) - 1
 """Bytes of text that are hashed at a time."""
 
@@ -449,28 +452,36 @@ def merged(roots: DataFrame, links: DataFrame) -> DataFrame:
             .select("node", F.coalesce("top", "root").alias("root")).union(above))
 
 
-def with_brief_shuffles(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Let Spark delete the shuffle files of each step as soon as its result is written.
+def with_small_footprint(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let each step of a job take little disk and memory.
 
-    For jobs that write every step and read it back. Otherwise the files of all steps
-    stay until the memory of Spark's driver is cleaned up.
+    For jobs that write every step and read it back. Spark deletes a step's shuffle files as
+    soon as its result is written; otherwise the files of all steps stay until the memory of
+    Spark's driver is cleaned up. Texts and sets go to Python in small batches, since the
+    executor and its Python worker each hold whole ones.
     """
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    settings = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+                "spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
 
     @wraps(job)
     def run(documents: DataFrame, *args, **options) -> DataFrame:
         conf = documents.sparkSession.conf
-        before = conf.get(setting, "false")
-        conf.set(setting, "true")
+        before = {name: conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            conf.set(name, value)
         try:
             return job(documents, *args, **options)
         finally:
-            conf.set(setting, before)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
     return run
 
 
-@with_brief_shuffles
+@with_small_footprint
 def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by similar sets of ``width``-word shingles.
 
