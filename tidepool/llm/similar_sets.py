@@ -5,9 +5,12 @@ all possible shingles into more than D segments, so at least one segment of
 the two sets is the same, and an index of segments finds every such pair. D
 and the number of segments follow from the set's size band.
 
-A segment can be empty in both sets and then shows nothing. Each band has a few
-segments to spare for this. Sets with more empty segments than that also index
-each segment with one shingle left out; this costs more, so only they pay it,
+A segment can be empty in both sets and then shows nothing, so each band has
+segments to spare. Most sets fill more segments than they need and index only the
+fullest, as many as can differ and one more. Segments of one or two shingles are
+often equal by chance, and more often the more texts there are. The fullest equal segment of two
+similar sets is always among those that both index. Sets that fill too few segments
+also index each with one shingle left out; this costs more, so only they pay it,
 and it finds all pairs among them. Candidates are compared exactly.
 
 Equal sets are one node from the start. Nodes that share a segment are paired
@@ -61,6 +64,9 @@ FLAGS = 1 << 18
 BAND = 1.5
 """Ratio of the largest to the smallest size in a band."""
 
+SPARE = 1.3
+"""Segments of a band for each one that a set needs."""
+
 _A, _B, _C = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93)
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
@@ -167,8 +173,8 @@ def most_apart(smaller: np.ndarray, percent: int) -> int:
 
 
 @lru_cache(maxsize=1024)
-def band(number: int, percent: int) -> tuple[int, int, int, int, int]:
-    """A size band: its first size, the next band's, the most apart, segments, and empty ones allowed."""
+def band(number: int, percent: int) -> tuple[int, int, int, int]:
+    """A size band: its first size, the next band's, the most apart, and segments."""
     edges = [1]
     while len(edges) < number + 2:
         edges.append(max(int(edges[-1] * BAND), edges[-1] * 100 // percent + 1))
@@ -178,7 +184,7 @@ def band(number: int, percent: int) -> tuple[int, int, int, int, int]:
     for _ in range(8):
         empty = (apart + 1 + spare) * np.exp(-low / (apart + 1 + spare))
         spare = int(np.ceil(empty + 3 * np.sqrt(empty)))
-    return low, high, apart, apart + 1 + spare, spare
+    return low, high, apart, max(apart + 1 + spare, int(np.ceil(SPARE * (apart + 1))))
 
 
 def segment_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -190,7 +196,7 @@ def segment_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
     owners, keys = [], []
     number = 0
     while len(sizes) and band(number, percent)[0] <= sizes.max():
-        low, high, apart, segments, spare = band(number, percent)
+        low, high, apart, segments = band(number, percent)
         inside = (sizes >= low) & (sizes * percent <= (high - 1) * 100)
         rows = np.flatnonzero(inside)
         if apart and len(rows):
@@ -206,10 +212,17 @@ def segment_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
             total = low_sum.astype(np.uint64) + (high_sum.astype(np.uint64) << np.uint64(32))
             name = mixed(np.arange(length, dtype=np.uint64) % np.uint64(segments) + np.uint64(number << 32))
             used = np.flatnonzero(filled)
-            owners.append(rows[used // segments])
-            keys.append(mixed(total[used] + name[used]))
-            empty = segments - np.bincount(used // segments, minlength=len(rows))
-            sparse = np.flatnonzero(empty > spare)
+            n_used = np.bincount(used // segments, minlength=len(rows))
+            # In this band the smaller set of a pair is below ``high``.
+            largest = np.where(counts < high, counts * 100 // percent, high - 1)
+            own_apart = np.minimum((counts + largest) * (100 - percent) // (100 + percent), apart)
+            key = mixed(total[used] + name[used])
+            fullest = np.lexsort((key, -filled[used], used // segments))
+            rank = np.arange(len(used)) - np.repeat(np.cumsum(n_used) - n_used, n_used)
+            indexed = fullest[rank <= np.repeat(own_apart, n_used)]
+            owners.append(rows[used[indexed] // segments])
+            keys.append(key[indexed])
+            sparse = np.flatnonzero(n_used <= own_apart)
             if len(sparse):
                 # One-deletion neighbourhoods, and the segments themselves under the same names.
                 own = np.isin(row, sparse)
@@ -217,7 +230,7 @@ def segment_keys(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple
                 owners += [rows[row[own]], rows[again // segments]]
                 keys += [mixed(total[place[own]] - spread[own] + name[place[own]] * _B), mixed(total[again] + name[again] * _B)]
                 # With hardly any segment filled, single shingles are the index.
-                bare = np.isin(row, np.flatnonzero(2 * (segments - empty) <= apart))
+                bare = np.isin(row, np.flatnonzero(2 * n_used <= apart))
                 owners.append(rows[row[bare]])
                 keys.append(mixed(values[bare] + np.uint64(number)))
         number += 1
@@ -558,18 +571,22 @@ def group_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Da
         return documents.select("doc_id", "text", mark).mapInArrow(
             read_sets, f"doc_id {id_type}, node long, shingles binary").join(rows, ["doc_id", "node"])
 
+    def linked(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sets are similar enough; wide sketches rule out most others before sets are sent."""
+        possible = verified(pairs, lambda rows: with_sets(rows, outlined=True), percent, may_be_alike)
+        return verified(possible, with_sets, percent)
+
     # Most nodes are settled by the partner they share most segments with.
     best = candidates.select("b", F.struct("n", "a").alias("partner")).union(
         candidates.select("a", F.struct("n", F.col("b").alias("a")))).groupBy("b").agg(F.max("partner.a").alias("a"), F.max("partner").alias("partner"))
     first = best.select(F.least("b", "partner.a").alias("a"), F.greatest("b", "partner.a").alias("b")).distinct()
-    verified(first, with_sets, percent).write.parquet(f"{folder}/first_links")
+    linked(first).write.parquet(f"{folder}/first_links")
     links = spark.read.parquet(f"{folder}/first_links")
     roots = components(links)
     named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
     open_pairs = (candidates.join(first, ["a", "b"], "left_anti").join(named("a"), "a", "left").join(named("b"), "b", "left")
                   .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
-    open_pairs = verified(open_pairs, lambda rows: with_sets(rows, outlined=True), percent, may_be_alike)
-    verified(open_pairs, with_sets, percent).write.parquet(f"{folder}/more_links")
+    linked(open_pairs).write.parquet(f"{folder}/more_links")
     merged(roots, spark.read.parquet(f"{folder}/more_links")).write.parquet(f"{folder}/more_roots")
     roots = spark.read.parquet(f"{folder}/more_roots")
     named = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"{side}_root"))
